@@ -76,8 +76,8 @@ def parse_flexible_date(text: str | Column) -> Column:
     ``31/02/2024`` stay NULL instead of rolling over.
     """
     t = col(text)
-    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-    dmy = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, F.lit("d/M/yyyy")))
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    dmy = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy"))
     return F.coalesce(iso, dmy)
 
 
