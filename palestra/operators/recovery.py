@@ -96,7 +96,7 @@ def write_log_batches(changes: DataFrame, root: str) -> list[str]:
     done = {name.split("=", 1)[1] for name in list_children(spark, log_root) if name.startswith("cut_at=")}
     rows = distinct_changes(changes).withColumn("cut_at", F.date_format(log_cut("ts"), "yyyy-MM-dd'T'HH-mm-ss"))
     pending = rows.where(~F.col("cut_at").isin(*sorted(done))) if done else rows
-    pending.repartition("cut_at").write.mode("append").partitionBy("cut_at").parquet(log_root)
+    pending.hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at").parquet(log_root)
     written = [n for n in list_children(spark, log_root) if n.startswith("cut_at=") and n.split("=", 1)[1] not in done]
     return [f"{log_root}/{n}" for n in written]
 

@@ -9,9 +9,10 @@ from palestra.sources.tables import Tables
 from palestra.workspace import new_folder
 
 
-def _load(spark: SparkSession, loaded: DataFrame, name: str, month_of: str | None) -> DataFrame:
+def _load(spark: SparkSession, loaded: DataFrame, name: str, month_of: str | None,
+          file_column: str = "file_name") -> DataFrame:
     out = new_folder(spark, name)
-    landing.write_load(loaded, f"{out}/staged", f"{out}/quarantine", month_of)
+    landing.write_load(loaded, f"{out}/staged", f"{out}/quarantine", month_of, file_column)
     return loaded
 
 
@@ -45,4 +46,4 @@ def import_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 def load_cash_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Decode the workbooks on the executors; stage accepted rows and quarantine the rest."""
     t = Tables(spark, root)
-    return _load(spark, workbooks.load_cash_workbooks(t.workbooks), "load_cash_workbooks", "paid_on")
+    return _load(spark, workbooks.load_cash_workbooks(t.workbooks), "load_cash_workbooks", "paid_on", "path")

@@ -83,7 +83,7 @@ def audit_monitor(spark: SparkSession, source: str, output: str, checkpoint: str
                 stored = (spark.read.parquet(output).where(F.col("event_day").isin(*days))
                           .select("event_id", "rule", "event_day"))
                 hits = hits.join(stored, ["event_id", "rule", "event_day"], "left_anti")
-            hits.repartition("event_day").write.mode("append").partitionBy("event_day").parquet(output)
+            hits.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(output)
         hits.unpersist()
 
     return _start(events, sink, checkpoint, available_now)
