@@ -3,13 +3,14 @@ point-in-time restore and the recovery-point check.
 
 Backups are ordinary Parquet folders:
 
-* ``<root>/full/taken_at=<T>``              the whole table at T (plus ``snapshot_at``)
+* ``<root>/full/taken_at=<T>``              the whole table at T (plus ``snapshot_at``), with
+  deleted members kept as ``removed`` rows so their never-logged columns survive
 * ``<root>/diff/full_at=<F>/diff_at=<T>``  rows inserted, updated or deleted between F and T
 * ``<root>/log/cut_at=<T>``                 the change-log rows saved by the export at T
 
 A folder that finished writing is never rewritten, so re-running a backup
 job leaves earlier backups untouched.  Restore reads only the snapshot,
-differential and log folders it needs (partition pruning on ``cut_at``).
+differential and log folders it needs, picking log cuts by folder name.
 Restoring assumes that sequence numbers follow time order, which
 :func:`palestra.operators.changes.change_log_sequence_check` verifies.
 """
@@ -22,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palestra.functions.dedup import distinct_changes
-from palestra.operators.changes import apply_latest, latest_changes, log_cut
+from palestra.operators.changes import LOG_EXPORT_HOURS, REMOVED, apply_latest, latest_changes, log_cut
 from palestra.sources.storage import is_complete, list_children
-from palestra.sources.tables import MEMBER_COLUMNS
+from palestra.sources.tables import MEMBER_COLUMNS, SCHEMAS
 
 _FMT = "%Y-%m-%dT%H-%M-%S"
 
@@ -86,15 +87,22 @@ def write_diff(diff: DataFrame, root: str, full_at, diff_at) -> str:
     return path
 
 
-def write_log_batches(changes: DataFrame, root: str) -> list[str]:
+def write_log_batches(changes: DataFrame, root: str, after=None, through=None) -> list[str]:
     """Export change-log rows to one folder per hourly cut; finished batches are not rewritten.
 
+    ``after`` and ``through`` limit the export to the cuts in
+    ``(after, through]`` -- the exports that ran in that window.
     Returns the cut folders written by this run.
     """
     spark = changes.sparkSession
     log_root = f"{root.rstrip('/')}/log"
     done = {name.split("=", 1)[1] for name in list_children(spark, log_root) if name.startswith("cut_at=")}
-    rows = distinct_changes(changes).withColumn("cut_at", F.date_format(log_cut("ts"), "yyyy-MM-dd'T'HH-mm-ss"))
+    rows = distinct_changes(changes).withColumn("_cut", log_cut("ts"))
+    if after is not None:
+        rows = rows.where(F.col("_cut") > F.lit(as_datetime(after)).cast("timestamp_ntz"))
+    if through is not None:
+        rows = rows.where(F.col("_cut") <= F.lit(as_datetime(through)).cast("timestamp_ntz"))
+    rows = rows.withColumn("cut_at", F.date_format("_cut", "yyyy-MM-dd'T'HH-mm-ss")).drop("_cut")
     pending = rows.where(~F.col("cut_at").isin(*sorted(done))) if done else rows
     pending.hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at").parquet(log_root)
     written = [n for n in list_children(spark, log_root) if n.startswith("cut_at=") and n.split("=", 1)[1] not in done]
@@ -102,14 +110,23 @@ def write_log_batches(changes: DataFrame, root: str) -> list[str]:
 
 
 def read_log(spark: SparkSession, root: str, after, until) -> DataFrame:
-    """Logged changes with ``after < ts <= until``, reading only the cuts that can hold them."""
+    """Logged changes with ``after < ts <= until``, reading only the cut folders that can hold them.
+
+    Those are the cuts later than ``after`` up to the first cut at or after
+    ``until`` (every change lands in the first cut at or after it).  The
+    folders are picked by name, so no other cut is listed or opened.
+    """
     log_root = f"{root.rstrip('/')}/log"
-    lo = stamp(as_datetime(after))
-    log = spark.read.parquet(log_root)
-    return (log.where(F.col("cut_at") > F.lit(lo))
-            .where((F.col("ts") > F.lit(as_datetime(after)).cast("timestamp_ntz"))
-                   & (F.col("ts") <= F.lit(as_datetime(until)).cast("timestamp_ntz")))
-            .drop("cut_at"))
+    lo, hi = stamp(as_datetime(after)), stamp(as_datetime(until))
+    later = sorted(n.split("=", 1)[1] for n in list_children(spark, log_root)
+                   if n.startswith("cut_at=") and n.split("=", 1)[1] > lo)
+    reach = [c for c in later if c < hi] + [c for c in later if c >= hi][:1]
+    schema = SCHEMAS["change_log"]
+    if not reach:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(*[f"{log_root}/cut_at={c}" for c in reach])
+    return log.where((F.col("ts") > F.lit(as_datetime(after)).cast("timestamp_ntz"))
+                     & (F.col("ts") <= F.lit(as_datetime(until)).cast("timestamp_ntz")))
 
 
 def latest_full_before(spark: SparkSession, root: str, at) -> dt.datetime | None:
@@ -129,21 +146,38 @@ def latest_diff_before(spark: SparkSession, root: str, full_at: dt.datetime, at)
     return max(diffs) if diffs else None
 
 
+def apply_diff(state: DataFrame, diff: DataFrame) -> DataFrame:
+    """Apply a stored differential to a snapshot state that keeps removed members.
+
+    ``I`` and ``U`` rows replace the member's row; ``D`` flags it removed and
+    keeps its columns.  One full outer join on member_id (one row per
+    member on each side).
+    """
+    j = state.alias("s").join(diff.alias("d"), "member_id", "full")
+    upsert = F.col("d.op").isin("I", "U")
+    cols = [F.col("member_id")] + [F.when(upsert, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+                                   for c in MEMBER_COLUMNS[1:]]
+    removed = F.when(upsert, F.lit(False)).when(F.col("d.op") == "D", F.lit(True)).otherwise(F.col(f"s.{REMOVED}"))
+    return j.select(*cols, removed.alias(REMOVED))
+
+
 def restore_as_of(spark: SparkSession, root: str, at) -> DataFrame:
     """Rebuild the members table at ``at``: latest full snapshot, its latest differential, then the log."""
     full_at = latest_full_before(spark, root, at)
     if full_at is None:
         raise ValueError(f"no full snapshot at or before {at}")
-    state = spark.read.parquet(f"{root.rstrip('/')}/full/taken_at={stamp(full_at)}").select(*MEMBER_COLUMNS)
+    snap = spark.read.parquet(f"{root.rstrip('/')}/full/taken_at={stamp(full_at)}")
+    removed = F.coalesce(F.col(REMOVED), F.lit(False)) if REMOVED in snap.columns else F.lit(False)
+    state = snap.select(*MEMBER_COLUMNS, removed.alias(REMOVED))
     diff_at = latest_diff_before(spark, root, full_at, at)
     base_time = full_at
     if diff_at is not None:
         diff = spark.read.parquet(f"{root.rstrip('/')}/diff/full_at={stamp(full_at)}/diff_at={stamp(diff_at)}")
-        state = (state.join(diff.select("member_id"), "member_id", "left_anti")
-                 .unionByName(diff.where(F.col("op") != "D").select(*MEMBER_COLUMNS)))
+        state = apply_diff(state, diff)
         base_time = diff_at
     log = read_log(spark, root, base_time, at)
-    return apply_latest(state, latest_changes(log))
+    restored = apply_latest(state, latest_changes(log), keep_removed=True)
+    return restored.where(~F.col(REMOVED)).select(*MEMBER_COLUMNS)
 
 
 def last_sunday_midnight(at) -> dt.datetime:
@@ -153,6 +187,17 @@ def last_sunday_midnight(at) -> dt.datetime:
     return dt.datetime.combine(day, dt.time())
 
 
+def next_log_cut(at) -> dt.datetime:
+    """The first hourly log export at or after ``at`` (the export that saves a change made then)."""
+    t = as_datetime(at)
+    day = dt.datetime.combine(t.date(), dt.time())
+    for d in (day, day + dt.timedelta(days=1)):
+        for h in LOG_EXPORT_HOURS:
+            if d + dt.timedelta(hours=h) >= t:
+                return d + dt.timedelta(hours=h)
+    raise ValueError("no log export hours configured")
+
+
 def last_midnight(at) -> dt.datetime:
     t = as_datetime(at)
     return dt.datetime.combine(t.date(), dt.time())

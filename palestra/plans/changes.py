@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from palestra.operators import changes as ch
 from palestra.operators import recovery as rec
@@ -50,8 +51,8 @@ def weekly_full_snapshot(spark: SparkSession, root: str, taken_at: str = "2024-0
     """Take the full snapshot at ``taken_at`` into its own backup folder and return it."""
     t = Tables(spark, root)
     backups = new_folder(spark, "backups")
-    path = rec.snapshot_full(ch.members_as_of(t.members, t.change_log, taken_at), backups, taken_at)
-    return spark.read.parquet(path).select(*MEMBER_COLUMNS, "snapshot_at")
+    path = rec.snapshot_full(ch.members_as_of(t.members, t.change_log, taken_at, keep_removed=True), backups, taken_at)
+    return spark.read.parquet(path).where(~F.col(ch.REMOVED)).select(*MEMBER_COLUMNS, "snapshot_at")
 
 
 FULL_SNAPSHOT_SQL = (f"WITH {_state_sql('2024-01-14 00:00:00')} "
@@ -105,18 +106,19 @@ def restore_members_as_of(spark: SparkSession, root: str, at: str = "2024-01-17
 
     The backups are the full snapshot of the latest Sunday 00:00, the
     differential of the latest midnight after it (if any) and the hourly
-    log exports; the restore reads only those.
+    log exports taken since the snapshot; the restore reads only those.
     """
     t = Tables(spark, root)
     backups = new_folder(spark, "backups")
     full_at = rec.last_sunday_midnight(at)
-    rec.snapshot_full(ch.members_as_of(t.members, t.change_log, full_at), backups, full_at)
+    rec.snapshot_full(ch.members_as_of(t.members, t.change_log, full_at, keep_removed=True), backups, full_at)
     diff_at = rec.last_midnight(at)
     if diff_at > full_at:
         earlier = ch.members_as_of(t.members, t.change_log, full_at)
         later = ch.members_as_of(t.members, t.change_log, diff_at)
         rec.write_diff(rec.snapshot_diff(earlier, later, ["member_id"]), backups, full_at, diff_at)
-    rec.write_log_batches(t.change_log, backups)
+    # the exports since the full snapshot, through the first one at or after ``at`` (the tail of the log)
+    rec.write_log_batches(t.change_log, backups, after=full_at, through=rec.next_log_cut(at))
     return rec.restore_as_of(spark, backups, at).select(*MEMBER_COLUMNS)
 
 
