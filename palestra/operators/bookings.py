@@ -251,11 +251,12 @@ def retention_cohorts(enrollments: DataFrame) -> DataFrame:
     """Monthly attendance retention of cohorts by first month of attendance."""
     active = _attended(enrollments).select("member_id", month_of("class_date").alias("month")).distinct()
     cohorts = active.groupBy("member_id").agg(F.min("month").alias("cohort_month"))
-    last = active.agg(F.max("month").alias("last_month"))
+    # the last month with attendance, one value computed by a global aggregate
+    last = active.agg(F.max("month")).first()[0]
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.crossJoin(F.broadcast(last)).select(
+    grid = sizes.select(
         "cohort_month", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int")))
+        F.explode(F.sequence(F.lit(0), F.months_between(F.lit(last), "cohort_month").cast("int")))
         .alias("months_since"))
     retained = (active.join(cohorts, "member_id")
                 .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))

@@ -250,11 +250,12 @@ def rfm_segments(payments: DataFrame, as_of) -> DataFrame:
             counts = counts.withColumn("_key", F.col(col))
         return count_below(counts, "_key", "_w", f"_worse_{col}").select(col, f"_worse_{col}")
 
-    total = m.agg(F.count(F.lit(1)).alias("_n"))
+    # the number of scored members, one value computed by a global aggregate
+    total = m.agg(F.count(F.lit(1))).first()[0]
     scored = (m.join(worse("recency_days", True), "recency_days")
               .join(worse("frequency", False), "frequency")
               .join(worse("monetary", False), "monetary")
-              .crossJoin(F.broadcast(total)))
+              .withColumn("_n", F.lit(total)))
 
     def score(col: str) -> F.Column:
         five_w = F.lit(5) * F.col(f"_worse_{col}")
