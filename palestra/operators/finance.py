@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from palestra.functions.calendar import fill_months
 from palestra.functions.columns import clean_lower, day_of, month_of, pct, whole_seconds_between
 from palestra.functions.dedup import distinct_payments
 from palestra.functions.ordered import count_below, neighbor
@@ -35,10 +36,7 @@ def month_over_month(monthly: DataFrame, value: str, zero) -> DataFrame:
     ``monthly`` has one row per month that has data (a handful of rows per
     year), so the unpartitioned ``lag`` window runs on a tiny input.
     """
-    bounds = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    filled = months.join(monthly, "month", "left").withColumn(
-        value, F.coalesce(F.col(value), F.lit(zero).cast(monthly.schema[value].dataType)))
+    filled = fill_months(monthly.select("month", value), {value: F.lit(zero)})
     w = Window.orderBy("month")
     out = (filled.withColumn("previous", F.lag(value).over(w))
            .withColumn("change", F.col(value) - F.col("previous")))
