@@ -18,13 +18,14 @@ Restoring assumes that sequence numbers follow time order, which
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palestra.functions.dedup import distinct_changes
 from palestra.operators.changes import LOG_EXPORT_HOURS, REMOVED, apply_latest, latest_changes, log_cut
-from palestra.sources.storage import is_complete, list_children
+from palestra.sources.storage import is_complete, list_children, read_texts, write_text
 from palestra.sources.tables import MEMBER_COLUMNS, SCHEMAS
 
 _FMT = "%Y-%m-%dT%H-%M-%S"
@@ -87,39 +88,63 @@ def write_diff(diff: DataFrame, root: str, full_at, diff_at) -> str:
     return path
 
 
+FINISHED = "_finished"
+
+
+def finished_cuts(spark: SparkSession, root: str) -> set[str]:
+    """Cut stamps recorded as finished: each export lists the cuts it wrote once its write committed."""
+    return {line for text in read_texts(spark, f"{root.rstrip('/')}/log/{FINISHED}")
+            for line in text.splitlines() if line}
+
+
 def write_log_batches(changes: DataFrame, root: str, after=None, through=None) -> list[str]:
     """Export change-log rows to one folder per hourly cut; finished batches are not rewritten.
 
     ``after`` and ``through`` limit the export to the cuts in
-    ``(after, through]`` -- the exports that ran in that window.
+    ``(after, through]`` -- the exports that ran in that window.  A run
+    records the cuts it wrote in a manifest under ``log/_finished`` after
+    its write has committed.  New cuts are appended; a cut folder on disk
+    that no manifest lists was left by an export that did not finish, and is
+    replaced whole (dynamic partition overwrite) instead of being added to.
     Returns the cut folders written by this run.
     """
     spark = changes.sparkSession
     log_root = f"{root.rstrip('/')}/log"
-    done = {name.split("=", 1)[1] for name in list_children(spark, log_root) if name.startswith("cut_at=")}
+    done = finished_cuts(spark, root)
+    on_disk = {n.split("=", 1)[1] for n in list_children(spark, log_root) if n.startswith("cut_at=")}
     rows = distinct_changes(changes).withColumn("_cut", log_cut("ts"))
+    lo = stamp(as_datetime(after)) if after is not None else None
+    hi = stamp(as_datetime(through)) if through is not None else None
     if after is not None:
         rows = rows.where(F.col("_cut") > F.lit(as_datetime(after)).cast("timestamp_ntz"))
     if through is not None:
         rows = rows.where(F.col("_cut") <= F.lit(as_datetime(through)).cast("timestamp_ntz"))
     rows = rows.withColumn("cut_at", F.date_format("_cut", "yyyy-MM-dd'T'HH-mm-ss")).drop("_cut")
     pending = rows.where(~F.col("cut_at").isin(*sorted(done))) if done else rows
-    pending.hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at").parquet(log_root)
-    written = [n for n in list_children(spark, log_root) if n.startswith("cut_at=") and n.split("=", 1)[1] not in done]
-    return [f"{log_root}/{n}" for n in written]
+    stale = sorted(c for c in on_disk - done if (lo is None or c > lo) and (hi is None or c <= hi))
+    fresh = pending.where(~F.col("cut_at").isin(*stale)) if stale else pending
+    fresh.hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at").parquet(log_root)
+    if stale:
+        (pending.where(F.col("cut_at").isin(*stale)).hint("rebalance", "cut_at").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("cut_at").parquet(log_root))
+    now = {n.split("=", 1)[1] for n in list_children(spark, log_root) if n.startswith("cut_at=")}
+    written = sorted((now - on_disk) | set(stale))
+    if written:
+        write_text(spark, f"{log_root}/{FINISHED}/{uuid.uuid4().hex}.txt", "\n".join(written))
+    return [f"{log_root}/cut_at={c}" for c in written]
 
 
 def read_log(spark: SparkSession, root: str, after, until) -> DataFrame:
     """Logged changes with ``after < ts <= until``, reading only the cut folders that can hold them.
 
     Those are the cuts later than ``after`` up to the first cut at or after
-    ``until`` (every change lands in the first cut at or after it).  The
-    folders are picked by name, so no other cut is listed or opened.
+    ``until`` (every change lands in the first cut at or after it), among
+    the finished ones.  The folders are picked by name, so no other cut is
+    listed or opened.
     """
     log_root = f"{root.rstrip('/')}/log"
     lo, hi = stamp(as_datetime(after)), stamp(as_datetime(until))
-    later = sorted(n.split("=", 1)[1] for n in list_children(spark, log_root)
-                   if n.startswith("cut_at=") and n.split("=", 1)[1] > lo)
+    later = sorted(c for c in finished_cuts(spark, root) if c > lo)
     reach = [c for c in later if c < hi] + [c for c in later if c >= hi][:1]
     schema = SCHEMAS["change_log"]
     if not reach:

@@ -27,3 +27,30 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (a marker or a manifest); the file appears whole when closed."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_texts(spark: SparkSession, folder: str) -> list[str]:
+    """Contents of the small text files directly inside ``folder`` (empty if it does not exist)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    io = spark._jvm.org.apache.commons.io.IOUtils
+    texts = []
+    for status in fs.listStatus(p):
+        if status.isFile():
+            stream = fs.open(status.getPath())
+            try:
+                texts.append(str(io.toString(stream, "UTF-8")))
+            finally:
+                stream.close()
+    return texts

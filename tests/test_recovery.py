@@ -55,3 +55,21 @@ def test_rerun_rewrites_no_finished_batch(spark, odd, tmp_path):
     rec.write_log_batches(t.change_log, root)
     saved = spark.read.parquet(f"{root}/log")
     assert saved.count() == saved.select("seq").distinct().count() == t.change_log.select("seq").distinct().count()
+
+
+def test_unfinished_cut_is_replaced_whole(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "backups")
+    rec.write_log_batches(t.change_log, root, through="2024-01-31 00:00:00")
+    # a later cut left half-written by an export that stopped before recording it
+    cut = (t.change_log.select(ch.log_cut("ts").alias("c"))
+           .where(F.col("c") > F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")).agg(F.min("c")).first()[0])
+    rows = (t.change_log.dropDuplicates(["seq"]).where(ch.log_cut("ts") == F.lit(cut).cast("timestamp_ntz")))
+    assert rows.count() >= 1
+    rows.limit(1).write.parquet(f"{root}/log/cut_at={rec.stamp(cut)}")
+    assert rec.stamp(cut) not in rec.finished_cuts(spark, root)
+    rec.write_log_batches(t.change_log, root)
+    saved = spark.read.parquet(f"{root}/log")
+    assert saved.where(F.col("cut_at") == rec.stamp(cut)).count() == rows.count()
+    assert saved.count() == saved.select("seq").distinct().count() == t.change_log.select("seq").distinct().count()
+    assert rec.stamp(cut) in rec.finished_cuts(spark, root)
