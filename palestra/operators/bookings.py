@@ -297,3 +297,29 @@ def approx_active_members(enrollments: DataFrame, rsd: float = 0.01) -> DataFram
     att = _attended(enrollments, [])
     return att.groupBy(month_of("class_date").alias("month")).agg(
         F.approx_count_distinct("member_id", rsd).alias("active_members"))
+
+
+def member_attendance_streaks(enrollments: DataFrame) -> DataFrame:
+    """Per member: weeks attended, number of streaks and the longest run of consecutive attended weeks.
+
+    A week (Monday to Sunday) counts when the member attended at least one
+    class in it.  Bookings are first reduced to one row per (member, week),
+    so a member has at most one row per calendar week and the per-member
+    window that numbers them stays small even for the walk-in account.
+    Consecutive weeks share ``week_index - row_number`` (gaps and islands).
+    Ties between equally long streaks go to the most recent one.
+    """
+    weeks = _attended(enrollments).select(
+        "member_id", F.date_sub("class_date", F.pmod(F.dayofweek("class_date") + 5, 7)).alias("week")
+    ).distinct()
+    index = F.floor(F.date_diff("week", F.lit("1970-01-05").cast("date")) / 7)
+    w = Window.partitionBy("member_id").orderBy("week")
+    islands = weeks.withColumn("_island", index - F.row_number().over(w))
+    streaks = islands.groupBy("member_id", "_island").agg(
+        F.min("week").alias("start"), F.max("week").alias("end"), F.count(F.lit(1)).alias("weeks"))
+    best = F.max_by(F.struct("start", "end", "weeks"), F.struct("weeks", "start"))
+    per_member = streaks.groupBy("member_id").agg(
+        F.sum("weeks").cast("bigint").alias("attended_weeks"), F.count(F.lit(1)).alias("streaks"), best.alias("_b"))
+    return per_member.select(
+        "member_id", "attended_weeks", "streaks", F.col("_b.weeks").cast("bigint").alias("longest_streak_weeks"),
+        F.col("_b.start").alias("longest_streak_start"), F.col("_b.end").alias("longest_streak_end"))

@@ -288,3 +288,23 @@ SELECT CAST(date_trunc('month', class_date) AS DATE) AS month, count(*) AS versi
 
 def approx_active_members(spark: SparkSession, root: str) -> DataFrame:
     return bk.approx_active_members(Tables(spark, root).enrollments)
+
+
+def member_attendance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive attended weeks per member, for loyalty rewards."""
+    return bk.member_attendance_streaks(Tables(spark, root).enrollments)
+
+
+ATTENDANCE_STREAKS_SQL = f"""
+WITH {_CURRENT}, {_ATTENDED},
+  w AS (SELECT DISTINCT member_id, CAST(date_trunc('week', class_date) AS DATE) AS week FROM att),
+  i AS (SELECT *, date_diff('day', DATE '1970-01-05', week) // 7
+                  - row_number() OVER (PARTITION BY member_id ORDER BY week) AS island FROM w),
+  s AS (SELECT member_id, island, min(week) AS start, max(week) AS "end", count(*) AS weeks FROM i GROUP BY ALL),
+  r AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY weeks DESC, start DESC) AS rn,
+               sum(weeks) OVER (PARTITION BY member_id) AS attended_weeks,
+               count(*) OVER (PARTITION BY member_id) AS streaks FROM s)
+SELECT member_id, CAST(attended_weeks AS BIGINT) AS attended_weeks, streaks, weeks AS longest_streak_weeks,
+       start AS longest_streak_start, "end" AS longest_streak_end
+FROM r WHERE rn = 1
+"""
