@@ -48,7 +48,7 @@ def integrity_report(db: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Rows, nulls, exact distinct values and blank strings for every column of one table.
+    """Rows, nulls, exact distinct values and blank strings (empty or only white space) per column of one table.
 
     All columns are profiled in one pass: the table is unpivoted into
     (column, value-as-text) pairs, distinct values are found by a
@@ -64,7 +64,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
     cells = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), as_text(f).alias("v"),
-                 (F.trim(F.col(f.name)) == "").alias("blank") if isinstance(f.dataType, T.StringType)
+                 F.col(f.name).rlike(r"^[ \t\n\x0B\f\r]*$").alias("blank") if isinstance(f.dataType, T.StringType)
                  else F.lit(None).cast("boolean").alias("blank"))
         for i, f in enumerate(fields)])).alias("c")).select("c.*")
     per_value = cells.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"),

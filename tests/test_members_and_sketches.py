@@ -137,4 +137,15 @@ def test_quality_profile_matches_pandas(spark, data_dir):
             assert r.nulls == int(col.isna().sum()), (table, name)
             assert r.distinct_values == int(col.dropna().nunique()), (table, name)
             if SCHEMAS[table][name].dataType.simpleString() == "string":
-                assert r.blank_text == int(col.dropna().map(lambda s: s.strip(" ") == "").sum()), (table, name)
+                blank = col.dropna().map(lambda s: re.fullmatch(r"[ \t\n\x0b\f\r]*", s) is not None)
+                assert r.blank_text == int(blank.sum()), (table, name)
+
+
+def test_profile_counts_blank_and_distinct_on_built_rows(spark):
+    from palestra.operators.quality import profile_table
+
+    rows = [("", 1), (" ", 1), ("\t\n", 2), (" a ", None), ("a", 3), ("a", 3), (None, None)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    got = {r.column_name: r for r in profile_table("x", df).collect()}
+    assert (got["t"].rows, got["t"].nulls, got["t"].distinct_values, got["t"].blank_text) == (7, 1, 5, 3)
+    assert (got["n"].rows, got["n"].nulls, got["n"].distinct_values, got["n"].blank_text) == (7, 2, 3, None)
