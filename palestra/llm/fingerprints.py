@@ -13,13 +13,15 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at once; a longer text is taken alone.
 SLICE = 2 << 20
 BASE = 0x9E3779B97F4A7C13
-PACKED = "piece int, ids binary, ends binary, prints binary, places binary"
+PACKED = "piece int, ids binary, marks binary, often binary, prints binary, places binary"
+KEY = ["doc_id", "mark"]
+NO_ID = (1 << 63) - 1
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -88,52 +90,91 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
-def dealt(ids: np.ndarray, ends: np.ndarray, prints: np.ndarray, places: np.ndarray, pieces: int, width: type) -> pa.RecordBatch:
+def piece_of(prints: np.ndarray, pieces: int) -> np.ndarray:
+    """The piece of the fingerprint space that holds each print."""
+    return ((prints >> np.uint64(40)) * np.uint64(pieces) >> np.uint64(24)).astype(np.uint16 if pieces <= 1 << 16 else np.uint32)
+
+
+def heads(rows: pa.RecordBatch, text: np.ndarray, cuts: np.ndarray) -> list[list[bytes]]:
+    """For each stretch between ``cuts``: the ids and marks of the documents that ``text`` names there, and how often in a row."""
+    ids, marks = rows["doc_id"].to_numpy(), rows["mark"].to_numpy()
+    fresh = np.diff(text, prepend=-1) != 0
+    fresh[cuts[:-1]] = True
+    first = np.flatnonzero(fresh)
+    named, often, at = text[first], np.diff(first, append=len(text)), np.searchsorted(first, cuts)
+    return [[f(x[named[i:j]] if x is not None else often[i:j]) for i, j in zip(at, at[1:])] for f, x in ((pack, ids), (np.ndarray.tobytes, marks), (pack, None))]
+
+
+def dealt(rows: pa.RecordBatch, ends: np.ndarray, prints: np.ndarray, places: np.ndarray, pieces: int, width: type) -> pa.RecordBatch:
     """One row for each piece of the fingerprint space with its windows.
 
-    ``places`` ascend and count through the texts of ``ids``, which end at ``ends``.  ``width`` is the type of the prints sent.
+    ``places`` count through the texts of ``rows``, which end at ``ends``.  ``width`` is the type of the prints sent.
     """
-    piece = ((prints >> np.uint64(40)) * np.uint64(pieces) >> np.uint64(24)).astype(np.uint16 if pieces <= 1 << 16 else np.uint32)
+    piece = piece_of(prints, pieces)
     order = np.argsort(piece, kind="stable")
-    cuts = np.searchsorted(piece[order], np.arange(pieces + 1))
-    prints, places = prints[order].astype(width), places[order]
-    rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    head = [pack(ids)] * len(rows), [pack(ends)] * len(rows)
-    columns = [k for k, _, _ in rows], *head, [prints[a:b].tobytes() for _, a, b in rows], [pack(places[a:b]) for _, a, b in rows]
-    types = pa.int32(), *[pa.binary()] * 4
+    piece, prints, places = piece[order], prints[order].astype(width), places[order]
+    text = np.searchsorted(ends, places, "right")
+    places = places - np.append(0, ends)[text]
+    cuts = np.append(np.flatnonzero(np.diff(piece.astype(np.int64), prepend=-1)), len(piece))
+    stretches = list(zip(cuts, cuts[1:]))
+    columns = piece[cuts[:-1]], *heads(rows, text, cuts), [prints[a:b].tobytes() for a, b in stretches], [pack(places[a:b]) for a, b in stretches]
+    types = pa.int32(), *[pa.binary()] * 5
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[f.split()[0] for f in PACKED.split(", ")])
 
 
-def matched(packed: DataFrame, width: type, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``doc_id`` and ``places`` (an array) of the windows that ``choose`` marks.
+def named(ids: bytes, marks: bytes, often: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The document id and mark of each window of a packed row."""
+    often = unpack(often)
+    return np.repeat(unpack(ids), often), np.repeat(np.frombuffer(marks, np.int32), often)
+
+
+def listed(docs: np.ndarray, marks: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each run of equal documents, with the numbers of each column as an array."""
+    first = np.flatnonzero((np.diff(docs, prepend=docs[:1] - 1) != 0) | (np.diff(marks, prepend=marks[:1]) != 0))
+    at = pa.array(np.append(first, len(docs)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32))) for name, x in columns.items()}
+    return pa.table({"doc_id": docs[first], "mark": marks[first], **lists})
+
+
+def matched(packed: DataFrame, width: type, choose: Callable[[list[np.ndarray], np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_id``, ``mark`` and ``places`` (an array) of the windows that ``choose`` marks.
 
-    For one piece at a time, ``choose`` gets the prints, document ids and places within the document of all windows.
+    For one piece at a time, ``choose`` gets the prints (an array for each packed row), and the document ids and places within
+    the document of all windows.
     """
 
     def found(table: pa.Table) -> pa.Table:
-        prints, docs, places = [], [], []
-        for ids, ends, some, at in zip(*[table.column(c) for c in ("ids", "ends", "prints", "places")], strict=True):
-            ids, ends, at = unpack(ids.as_py()), unpack(ends.as_py()), unpack(at.as_py())
-            text = np.searchsorted(ends, at, "right")
-            prints.append(np.frombuffer(some.as_py(), width))
-            docs.append(ids[text])
-            places.append((at - np.append(0, ends)[text]).astype(np.int32))
-        docs, places = np.concatenate(docs), np.concatenate(places)
-        chosen = choose(np.concatenate(prints), docs, places)
-        docs, places = docs[chosen], places[chosen]
-        first = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(docs)), pa.int32()), pa.array(places))
-        return pa.table({"doc_id": docs[first], "places": lists})
-
-    return packed.groupBy("piece").applyInArrow(found, "doc_id long, places array<int>")
+        rows = table.to_pylist()
+        prints = [np.frombuffer(r["prints"], width) for r in rows]
+        docs, marks = map(np.concatenate, zip(*[named(r["ids"], r["marks"], r["often"]) for r in rows]))
+        places = np.concatenate([unpack(r["places"]) for r in rows])
+        chosen = choose(prints, docs, places)
+        return listed(docs[chosen], marks[chosen], places=places[chosen])
+
+    return packed.groupBy("piece").applyInArrow(found, "doc_id long, mark int, places array<int>")
 
 
 def per_document(found: DataFrame) -> DataFrame:
-    """The chosen places of each document in one array."""
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    """The arrays of each document joined into one."""
+    arrays = [c for c in found.columns if c not in KEY]
+    return found.groupBy(*KEY).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in arrays])
 
 
 def pieces_for(docs: DataFrame, bytes_each: int) -> int:
     """Into how many pieces to deal the texts' windows, so that a piece holds those of about ``bytes_each`` bytes of text."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(size / bytes_each))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark`` and ``text``, dealt by the first two, which together tell documents apart even if ids repeat.
+
+    A missing id counts as the largest of all; ``unkeyed`` takes it out again.  Joins on ``KEY`` reuse this shuffle of the texts.
+    """
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), F.hash("text").alias("mark"), "text")
+    return rows.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
+
+
+def unkeyed() -> Column:
+    """The document id as it was before ``keyed``."""
+    return F.nullif(F.col("doc_id"), F.lit(NO_ID)).alias("doc_id")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import PACKED, Prints, dealt, matched, per_document, pieces_for, text_slices, word_prints
+from .fingerprints import KEY, PACKED, Prints, dealt, keyed, matched, per_document, pieces_for, text_slices, unkeyed, word_prints
 
 WINDOW = 13
 
@@ -28,30 +28,29 @@ def _groups(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _shared_anchors(block: int):
-    def choose(prints: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def choose(prints: list[np.ndarray], docs: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Windows found in two documents or more, in one of them as a whole block."""
-        order, first, group = _groups(prints)
+        order, first, group = _groups(np.concatenate(prints))
         docs, indexed = docs[order], places[order] % block == 0
         several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
-        chosen = np.empty(len(prints), bool)
+        chosen = np.empty(len(docs), bool)
         chosen[order] = (several & np.logical_or.reduceat(indexed, first))[group]
         return chosen
 
     return choose
 
 
-def _later_copies(prints: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _later_copies(prints: list[np.ndarray], docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Windows that a document with a smaller id has too."""
-    order, first, group = _groups(prints)
-    chosen = np.empty(len(prints), bool)
+    order, first, group = _groups(np.concatenate(prints))
+    chosen = np.empty(len(docs), bool)
     chosen[order] = docs[order] > np.minimum.reduceat(docs[order], first)[group]
     return chosen
 
 
-def repeated_places(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``places``: where a window starts whose words also stand in a document with a smaller id."""
+def repeated_places(docs: DataFrame, pieces: int, window: int = WINDOW) -> DataFrame:
+    """``places`` of each of the ``keyed`` documents: where a window starts whose words also stand in a document with a smaller id."""
     block = (window + 1) // 2
-    pieces = pieces_for(docs, 24 << 20)
 
     def starts(ends: np.ndarray, length: int) -> np.ndarray:
         """The words with which a window of ``length`` words within one text starts."""
@@ -66,7 +65,7 @@ def repeated_places(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for rows, data, offsets in text_slices(batch):
                 words, ends = word_prints(data, offsets[1:])
                 if len(at := starts(ends, block)):
-                    yield dealt(rows["doc_id"].to_numpy(), ends, Prints(words).of(at, at + block), at, pieces, np.uint32)
+                    yield dealt(rows, ends, Prints(words).of(at, at + block), at, pieces, np.uint32)
 
     def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,21 +79,19 @@ def repeated_places(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     near[anchors - back] = True
                 at = starts(ends, window)
                 if len(at := at[near[at]]):
-                    yield dealt(rows["doc_id"].to_numpy(), ends, Prints(words).of(at, at + window), at, pieces, np.uint64)
+                    yield dealt(rows, ends, Prints(words).of(at, at + window), at, pieces, np.uint64)
 
     anchors = per_document(matched(docs.mapInArrow(probes, PACKED), np.uint32, _shared_anchors(block)))
-    return per_document(matched(docs.join(anchors, "doc_id").mapInArrow(extensions, PACKED), np.uint64, _later_copies))
+    return per_document(matched(docs.join(anchors, KEY).mapInArrow(extensions, PACKED), np.uint64, _later_copies))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each document without the words that lie in a passage of ``window`` words or more found in a document with a smaller id.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space.  Passages are judged on the texts
-    as given.  Null and blank texts have no words; rows without an id are left out, and copies within one document stay.
+    as given.  Null and blank texts have no words, and copies within one document stay.  A missing id counts as larger than all others.
     """
-    shuffled = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = shuffled.repartition(parts, "doc_id")  # both joins below use this one shuffle of the texts
+    pieces, together = pieces_for(docs, 24 << 20), keyed(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +109,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                     out.append((doc.as_py(), len(words), len(words) - len(kept), b" ".join(kept).decode()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return together.join(repeated_places(together, window), "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    left = together.join(repeated_places(together, pieces, window), KEY, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return left.withColumn("doc_id", unkeyed())
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
