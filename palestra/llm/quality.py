@@ -55,8 +55,8 @@ def _repeated_words(tokens: Column) -> Column:
     return F.when(size < 3, F.lit(0).cast("bigint")).otherwise(let(let(keys, places), covered))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each whole text; a null or blank text has zeros throughout.
+def text_statistics(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id``, the columns named in ``more`` and the statistics of each whole text; a null or blank text has zeros throughout.
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``: of ``#*$%&|<>``; ``n_dup_lines``: lines with a word that
     repeat an earlier line; ``n_repeat_words``: words in three-word windows found twice or more; ``n_capitals``: A to Z;
@@ -68,13 +68,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("bigint")
     return docs.select(
         "doc_id",
+        *more,
         found.alias("_found"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("bigint").alias("word_chars"),
         count(r"[#*$%&|<>]").alias("n_symbols"),
         let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         count("[A-Z]").alias("n_capitals"),
         count("[!?]").alias("n_marks"),
-    ).select("doc_id", "_found.n_words", "word_chars", "n_symbols", "n_dup_lines", "_found.n_repeat_words", "n_capitals", "n_marks")
+    ).select("doc_id", *more, "_found.n_words", "word_chars", "n_symbols", "n_dup_lines", "_found.n_repeat_words", "n_capitals", "n_marks")
 
 
 def base_failed() -> Column:
@@ -173,16 +174,28 @@ def verdict(rules: list[Rule]) -> Column:
     return listed.otherwise(F.lit(True))
 
 
+def _rules_for(found: DataFrame, labels: DataFrame, **limits: float) -> list[Rule]:
+    """Rules learned from the labelled texts that pass the base rules."""
+    marks = labels.select("doc_id", (F.col("quality") == 0).alias("poor"))
+    return learn_rules(found.where(~base_failed()).join(marks, "doc_id").checkpoint(), **limits)
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, **limits: float) -> DataFrame:
     """The statistics of each text, ``base_failed`` and ``kept``: passed the base rules and the list learned from ``labels``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 is poor).  A document labelled twice counts once for each label.
     """
     checkpoint_root(docs.sparkSession)
-    found = text_statistics(docs).withColumn("base_failed", base_failed()).checkpoint()
-    marks = labels.select("doc_id", (F.col("quality") == 0).alias("poor"))
-    labelled = found.where(~F.col("base_failed")).join(marks, "doc_id").checkpoint()
-    return found.withColumn("kept", ~F.col("base_failed") & verdict(learn_rules(labelled, **limits)))
+    found = text_statistics(docs).checkpoint()
+    return found.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & verdict(_rules_for(found, labels, **limits)))
+
+
+def without_poor_texts(docs: DataFrame, labels: DataFrame, **limits: float) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, all columns as they were."""
+    checkpoint_root(docs.sparkSession)
+    rules = _rules_for(text_statistics(docs), labels, **limits)
+    rows = text_statistics(docs.select("doc_id", "text", F.struct("*").alias("_row")), "_row")
+    return rows.where(~base_failed() & verdict(rules)).select("_row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
