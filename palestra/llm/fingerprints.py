@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Bytes of text that a task works on at once; a longer text is taken alone.
 SLICE = 2 << 20
 BASE = 0x9E3779B97F4A7C13
-PACKED = "piece int, ids binary, marks binary, often binary, prints binary, places binary"
+PACKED = "piece int, ids binary, marks binary, begins binary, prints binary, places binary"
 KEY = ["doc_id", "mark"]
 NO_ID = (1 << 63) - 1
 
@@ -95,14 +95,14 @@ def piece_of(prints: np.ndarray, pieces: int) -> np.ndarray:
     return ((prints >> np.uint64(40)) * np.uint64(pieces) >> np.uint64(24)).astype(np.uint16 if pieces <= 1 << 16 else np.uint32)
 
 
-def heads(rows: pa.RecordBatch, text: np.ndarray, cuts: np.ndarray) -> list[list[bytes]]:
-    """For each stretch between ``cuts``: the ids and marks of the documents that ``text`` names there, and how often in a row."""
+def heads(rows: pa.RecordBatch, begins: np.ndarray, text: np.ndarray, cuts: np.ndarray) -> list[list[bytes]]:
+    """For each stretch between ``cuts``: the ids, marks and first places of the documents that ``text`` names there."""
     ids, marks = rows["doc_id"].to_numpy(), rows["mark"].to_numpy()
     fresh = np.diff(text, prepend=-1) != 0
     fresh[cuts[:-1]] = True
     first = np.flatnonzero(fresh)
-    named, often, at = text[first], np.diff(first, append=len(text)), np.searchsorted(first, cuts)
-    return [[f(x[named[i:j]] if x is not None else often[i:j]) for i, j in zip(at, at[1:])] for f, x in ((pack, ids), (np.ndarray.tobytes, marks), (pack, None))]
+    found, at = text[first], np.searchsorted(first, cuts)
+    return [[f(x[found[i:j]]) for i, j in zip(at, at[1:])] for f, x in ((pack, ids), (np.ndarray.tobytes, marks), (pack, begins))]
 
 
 def dealt(rows: pa.RecordBatch, ends: np.ndarray, prints: np.ndarray, places: np.ndarray, pieces: int, width: type) -> pa.RecordBatch:
@@ -113,51 +113,67 @@ def dealt(rows: pa.RecordBatch, ends: np.ndarray, prints: np.ndarray, places: np
     piece = piece_of(prints, pieces)
     order = np.argsort(piece, kind="stable")
     piece, prints, places = piece[order], prints[order].astype(width), places[order]
-    text = np.searchsorted(ends, places, "right")
-    places = places - np.append(0, ends)[text]
     cuts = np.append(np.flatnonzero(np.diff(piece.astype(np.int64), prepend=-1)), len(piece))
     stretches = list(zip(cuts, cuts[1:]))
-    columns = piece[cuts[:-1]], *heads(rows, text, cuts), [prints[a:b].tobytes() for a, b in stretches], [pack(places[a:b]) for a, b in stretches]
-    types = pa.int32(), *[pa.binary()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[f.split()[0] for f in PACKED.split(", ")])
+    named = heads(rows, np.append(0, ends[:-1]), np.searchsorted(ends, places, "right"), cuts)
+    return batch_of(PACKED, piece[cuts[:-1]], *named, [prints[a:b].tobytes() for a, b in stretches], [pack(places[a:b]) for a, b in stretches])
 
 
-def named(ids: bytes, marks: bytes, often: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The document id and mark of each window of a packed row."""
-    often = unpack(often)
-    return np.repeat(unpack(ids), often), np.repeat(np.frombuffer(marks, np.int32), often)
+def batch_of(schema: str, numbers: np.ndarray, *packed: list[bytes]) -> pa.RecordBatch:
+    """Rows of a number and packed columns."""
+    columns = [pa.array(numbers.astype(np.int32)), *[pa.array(x, pa.binary()) for x in packed]]
+    return pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
 
 
-def listed(docs: np.ndarray, marks: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """A row for each run of equal documents, with the numbers of each column as an array."""
-    first = np.flatnonzero((np.diff(docs, prepend=docs[:1] - 1) != 0) | (np.diff(marks, prepend=marks[:1]) != 0))
-    at = pa.array(np.append(first, len(docs)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32))) for name, x in columns.items()}
-    return pa.table({"doc_id": docs[first], "mark": marks[first], **lists})
+def owners(row: dict, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document id and mark of each of a packed row's ``places``, and the place within that document."""
+    begins = unpack(row["begins"])
+    of = np.searchsorted(begins, places, "right") - 1
+    return unpack(row["ids"])[of], np.frombuffer(row["marks"], np.int32)[of], places - begins[of]
 
 
-def matched(packed: DataFrame, width: type, choose: Callable[[list[np.ndarray], np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def collected(packed: DataFrame, find: Callable[[list[dict]], tuple[np.ndarray, ...]], names: list[str], buckets: int) -> DataFrame:
+    """A row per document with an array for each of ``names``, from what ``find`` gives for the rows of each piece.
+
+    ``find`` returns document ids, marks and a number for each name.  A piece sends its findings in one row for each bucket of documents.
+    """
+    schema = ", ".join(["bucket int", *[f"{c} binary" for c in ("ids", "marks", *names)]])
+
+    def found(table: pa.Table) -> pa.Table:
+        columns = find(table.to_pylist())
+        bucket = (scrambled(columns[0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((columns[0], bucket))
+        bucket, columns = bucket[order], [c[order] for c in columns]
+        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+        return pa.Table.from_batches([batch_of(schema, bucket[cuts[:-1]], *[[pack(c[a:b]) for a, b in zip(cuts, cuts[1:])] for c in columns])])
+
+    def joined(table: pa.Table) -> pa.Table:
+        ids, marks, *columns = [np.concatenate([unpack(x.as_py()) for x in table.column(c)]) for c in ("ids", "marks", *names)]
+        order = np.lexsort((marks, ids))
+        ids, marks = ids[order], marks[order]
+        first = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(marks, prepend=marks[:1]) != 0))
+        at = pa.array(np.append(first, len(ids)), pa.int32())
+        lists = {c: pa.ListArray.from_arrays(at, pa.array(x[order].astype(np.int32))) for c, x in zip(names, columns, strict=True)}
+        return pa.table({"doc_id": ids[first], "mark": marks[first].astype(np.int32), **lists})
+
+    result = ", ".join(["doc_id long", "mark int", *[f"{c} array<int>" for c in names]])
+    return packed.groupBy("piece").applyInArrow(found, schema).groupBy("bucket").applyInArrow(joined, result)
+
+
+def matched(packed: DataFrame, width: type, choose: Callable[[list[np.ndarray], np.ndarray, np.ndarray], np.ndarray], buckets: int) -> DataFrame:
     """``doc_id``, ``mark`` and ``places`` (an array) of the windows that ``choose`` marks.
 
     For one piece at a time, ``choose`` gets the prints (an array for each packed row), and the document ids and places within
     the document of all windows.
     """
 
-    def found(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
+    def find(rows: list[dict]) -> tuple[np.ndarray, ...]:
         prints = [np.frombuffer(r["prints"], width) for r in rows]
-        docs, marks = map(np.concatenate, zip(*[named(r["ids"], r["marks"], r["often"]) for r in rows]))
-        places = np.concatenate([unpack(r["places"]) for r in rows])
+        docs, marks, places = map(np.concatenate, zip(*[owners(r, unpack(r["places"])) for r in rows]))
         chosen = choose(prints, docs, places)
-        return listed(docs[chosen], marks[chosen], places=places[chosen])
-
-    return packed.groupBy("piece").applyInArrow(found, "doc_id long, mark int, places array<int>")
-
+        return docs[chosen], marks[chosen], places[chosen]
 
-def per_document(found: DataFrame) -> DataFrame:
-    """The arrays of each document joined into one."""
-    arrays = [c for c in found.columns if c not in KEY]
-    return found.groupBy(*KEY).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in arrays])
+    return collected(packed, find, ["places"], buckets)
 
 
 def pieces_for(docs: DataFrame, bytes_each: int) -> int:

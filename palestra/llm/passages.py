@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import KEY, PACKED, Prints, dealt, keyed, matched, per_document, pieces_for, text_slices, unkeyed, word_prints
+from .fingerprints import KEY, PACKED, Prints, dealt, keyed, matched, pieces_for, text_slices, unkeyed, word_prints
 
 WINDOW = 13
 
@@ -81,8 +81,8 @@ def repeated_places(docs: DataFrame, pieces: int, window: int = WINDOW) -> DataF
                 if len(at := at[near[at]]):
                     yield dealt(rows, ends, Prints(words).of(at, at + window), at, pieces, np.uint64)
 
-    anchors = per_document(matched(docs.mapInArrow(probes, PACKED), np.uint32, _shared_anchors(block)))
-    return per_document(matched(docs.join(anchors, KEY).mapInArrow(extensions, PACKED), np.uint64, _later_copies))
+    anchors = matched(docs.mapInArrow(probes, PACKED), np.uint32, _shared_anchors(block), pieces)
+    return matched(docs.join(anchors, KEY).mapInArrow(extensions, PACKED), np.uint64, _later_copies, pieces)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import KEY, OF_BYTE, PACKED, Prints, dealt, heads, keyed, listed, matched, named, pack, per_document, piece_of, pieces_for, text_slices, unkeyed, unpack
+from .fingerprints import KEY, OF_BYTE, PACKED, Prints, batch_of, collected, dealt, heads, keyed, matched, owners, pack, piece_of, pieces_for, text_slices, unkeyed, unpack
 
 LENGTH = 200
 ANCHOR = 48
 #: An anchor is chosen by the upper bits of its fingerprint and, of equals, as the first; the lower bits hold its place.
 PLACE = np.uint64((1 << 31) - 1)
-SENT = "piece int, ids binary, marks binary, often binary, places binary, counts binary, text binary"
+SENT = "piece int, ids binary, marks binary, begins binary, places binary, counts binary, text binary"
 
 
 class SuffixArrays:
@@ -127,35 +127,31 @@ def repeated_spans(docs: DataFrame, pieces: int, length: int = LENGTH) -> DataFr
                 cuts = np.append(np.flatnonzero(np.diff(piece, prepend=-1)), len(piece))
                 columns = [[], [], []]
                 for a, b in zip(cuts, cuts[1:]):
-                    columns[0].append(pack(first[a:b] - offsets[text[a:b]]))
+                    columns[0].append(pack(first[a:b]))
                     columns[1].append(pack(counts[a:b]))
                     columns[2].append(b"".join([data[i : i + n + length - 1].tobytes() for i, n in zip(first[a:b], counts[a:b])]))
-                columns = piece[cuts[:-1]], *heads(rows, text, cuts), *columns
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), *[pa.binary()] * 6), strict=True)], names=[f.split()[0] for f in SENT.split(", ")])
+                yield batch_of(SENT, piece[cuts[:-1]], *heads(rows, offsets[:-1], text, cuts), *columns)
 
-    def compared(table: pa.Table) -> pa.Table:
+    def compared(rows: list[dict]) -> tuple[np.ndarray, ...]:
         """All strings around equal anchors, compared; those found twice or more, joined where they overlap."""
-        arrays, docs, marks, places = SuffixArrays(), [], [], []
-        for row in table.to_pylist():
+        arrays, found = SuffixArrays(), []
+        for row in rows:
             counts, data = unpack(row["counts"]), np.frombuffer(row["text"], np.uint8)
             inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             at = inside + np.repeat(np.cumsum(counts + length - 1) - counts - length + 1, counts)
             arrays.add(Prints(OF_BYTE[data]).of(at, at + length))
-            places.append(np.repeat(unpack(row["places"]), counts) + inside)
-            doc, mark = named(row["ids"], row["marks"], row["often"])
-            docs.append(np.repeat(doc, counts))
-            marks.append(np.repeat(mark, counts))
-        found = arrays.found()
-        docs, marks, places = (np.concatenate(x)[found] for x in (docs, marks, places))
-        fresh = (np.diff(docs, prepend=docs[:1] - 1) != 0) | (np.diff(marks, prepend=marks[:1]) != 0)
+            found.append(owners(row, np.repeat(unpack(row["places"]), counts) + inside))
+        hit = arrays.found()
+        docs, marks, places = (np.concatenate(x)[hit] for x in zip(*found))
+        fresh = (np.diff(docs, prepend=~docs[:1]) != 0) | (np.diff(marks, prepend=marks[:1]) != 0)
         step = np.diff(places, prepend=places[:1])
         first = np.flatnonzero(fresh | (step < 0) | (step > length))
         last = np.append(first[1:], len(places)) - 1
-        return listed(docs[first], marks[first], starts=places[first], ends=places[last] + length)
+        return docs[first], marks[first], places[first], places[last] + length
 
-    hits = per_document(matched(docs.mapInArrow(anchors, PACKED), np.uint32, repeated))
+    hits = matched(docs.mapInArrow(anchors, PACKED), np.uint32, repeated, pieces)
     sent = docs.join(hits, KEY).mapInArrow(surroundings, SENT)
-    return per_document(sent.groupBy("piece").applyInArrow(compared, "doc_id long, mark int, starts array<int>, ends array<int>"))
+    return collected(sent, compared, ["starts", "ends"], pieces)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
