@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from .fingerprints import KEY, OF_BYTE, PACKED, Prints, batch_of, collected, dealt, heads, keyed, matched, owners, pack, piece_of, pieces_for, text_slices, unkeyed, unpack
 
 LENGTH = 200
+#: Bytes of text whose strings one task compares at a time.
+PIECE = 6 << 20
 ANCHOR = 48
 #: An anchor is chosen by the upper bits of its fingerprint and, of equals, as the first; the lower bits hold its place.
 PLACE = np.uint64((1 << 31) - 1)
@@ -57,7 +59,7 @@ class SuffixArrays:
     def add(self, prints: np.ndarray) -> None:
         """Take in a batch; its suffixes are numbered on from the last batch's."""
         order = np.argsort(prints)
-        self.arrays.append(self._scanned(prints[order], order + self.size))
+        self.arrays.append(self._scanned(prints[order], (order + self.size).astype(np.int32)))
         self.size += len(prints)
         while len(self.arrays) > 1 and len(self.arrays[-2][0]) < 2 * len(self.arrays[-1][0]):
             self._merge()
@@ -134,20 +136,20 @@ def repeated_spans(docs: DataFrame, pieces: int, length: int = LENGTH) -> DataFr
 
     def compared(rows: list[dict]) -> tuple[np.ndarray, ...]:
         """All strings around equal anchors, compared; those found twice or more, joined where they overlap."""
-        arrays, found = SuffixArrays(), []
+        arrays, stretches = SuffixArrays(), []
         for row in rows:
-            counts, data = unpack(row["counts"]), np.frombuffer(row["text"], np.uint8)
-            inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = inside + np.repeat(np.cumsum(counts + length - 1) - counts - length + 1, counts)
+            counts, first, data = unpack(row["counts"]), unpack(row["places"]), np.frombuffer(row["text"], np.uint8)
+            at = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)) * (length - 1), counts)
             arrays.add(Prints(OF_BYTE[data]).of(at, at + length))
-            found.append(owners(row, np.repeat(unpack(row["places"]), counts) + inside))
-        hit = arrays.found()
-        docs, marks, places = (np.concatenate(x)[hit] for x in zip(*found))
-        fresh = (np.diff(docs, prepend=~docs[:1]) != 0) | (np.diff(marks, prepend=marks[:1]) != 0)
-        step = np.diff(places, prepend=places[:1])
-        first = np.flatnonzero(fresh | (step < 0) | (step > length))
-        last = np.append(first[1:], len(places)) - 1
-        return docs[first], marks[first], places[first], places[last] + length
+            stretches.append((*owners(row, first), counts))
+        docs, marks, places, counts = map(np.concatenate, zip(*stretches))
+        hit = np.flatnonzero(arrays.found())
+        begins = np.cumsum(counts) - counts
+        of = np.searchsorted(begins, hit, "right") - 1
+        first = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(hit, prepend=0) > length))
+        last = np.append(first[1:], len(hit)) - 1
+        ends = places[of[last]] + hit[last] - begins[of[last]] + length
+        return docs[of[first]], marks[of[first]], places[of[first]] + hit[first] - begins[of[first]], ends
 
     hits = matched(docs.mapInArrow(anchors, PACKED), np.uint32, repeated, pieces)
     sent = docs.join(hits, KEY).mapInArrow(surroundings, SENT)
@@ -160,7 +162,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed) and ``kept``, the bytes left.  All copies go, also those within
     one text and those that overlap, and strings are judged on the texts as given.  Null texts are empty.
     """
-    pieces, together = pieces_for(docs, 24 << 20), keyed(docs)
+    pieces, together = pieces_for(docs, PIECE), keyed(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
