@@ -5,7 +5,8 @@ headers, footers, sidebars, notices, adverts, forms and reader comments mark the
 page with the nearest URL path on the same host tells the rest: lines on the longest common subsequence of both
 pages belong to the site and go.
 
-Pages are sorted by host and path over all tasks, so a host of any size is split, and each task pairs neighbours as they pass.
+Only such pages are sent anywhere.  They are numbered by host and path over all tasks and joined to their neighbours by
+number, so a host of any size is split.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palestra.functions.ordered import count_below
+from palestra.workspace import checkpoint_root
+
 #: Elements whose content is never text of the page.
 UNREAD = "script|style|noscript|template|iframe|svg|object|select|textarea|button|title"
 TOKEN = re.compile(
@@ -102,12 +106,40 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_lines(lines: list[tuple[str, bool | None]], nearest: list[tuple[str, bool | None]] | None) -> list[str]:
-    """The lines that are content; if none is marked so, those that are not furniture and not shared with the nearest page."""
-    if any(kind for _, kind in lines):
-        return [line for line, kind in lines if kind]
-    shared = common_lines([x for x, _ in lines], [x for x, _ in nearest]) if nearest else set()
-    return [line for i, (line, kind) in enumerate(lines) if kind is None and i not in shared]
+def _read(pages: DataFrame) -> DataFrame:
+    """``text`` of the pages whose markup tells it, or else the ``lines`` of which it does not."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, unsure = [], []
+            for html in batch["html"]:
+                lines = page_lines(html.as_py() or "")
+                content = [line for line, kind in lines if kind]
+                rest = [] if content else [line for line, kind in lines if kind is None]
+                texts.append(None if rest else " ".join(content))
+                unsure.append(rest or None)
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(unsure, pa.list_(pa.string()))], names=["page_id", "url", "text", "lines"])
+
+    return pages.select("page_id", "url", "html").mapInArrow(read, "page_id long, url string, text string, lines array<string>")
+
+
+def _with_neighbours(pages: DataFrame) -> DataFrame:
+    """``pages`` with the page before and the one after, by host and path, as structs; null at the ends."""
+    address = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?([^/?#]*)([^?#]*)"
+    host, path = (F.coalesce(F.regexp_extract("url", address, i), F.lit("")) for i in (1, 2))
+    pages = pages.withColumns({"page": F.struct(host.alias("host"), path.alias("path"), "lines"), "number": F.monotonically_increasing_id()}).drop("lines").checkpoint()
+    places = count_below(pages.select("number", F.struct("page.host", "page.path", "page_id", "number").alias("key"), F.lit(1).alias("one")), "key", "one", "place")
+    placed = pages.join(places.select("number", "place"), "number")
+    beside = lambda name, step: placed.select((F.col("place") + step).alias("place"), F.col("page").alias(name))
+    return placed.join(beside("before", 1), "place", "left").join(beside("after", -1), "place", "left").select("page_id", "url", "page", "before", "after")
+
+
+def own_lines(page: dict, before: dict | None, after: dict | None) -> list[str]:
+    """The lines of ``page`` that it does not share with the neighbour on its host whose path begins alike for longer."""
+    near = [p for p in (before, after) if p and p["host"] == page["host"]]
+    nearest = max(near, key=lambda p: len(commonprefix([p["path"], page["path"]])), default={"lines": []})
+    shared = common_lines(page["lines"], nearest["lines"])
+    return [line for i, line in enumerate(page["lines"]) if i not in shared]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -115,34 +147,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null html or a page without text gives an empty text.  Pages without a URL are compared with each other.
     """
-    address = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?([^/?#]*)([^?#]*)"
-    host, path = (F.coalesce(F.regexp_extract("url", address, i), F.lit("")) for i in (1, 2))
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"), path.alias("path"))
-    rows = rows.repartitionByRange(parts, "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-
-    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each page with its neighbour before or after it, whichever path begins alike for longer."""
-
-        def read() -> Iterator[dict | None]:
-            for batch in batches:
-                for i in range(len(batch)):
-                    row = {c: batch[c][i].as_py() for c in ("page_id", "url", "host", "path")}
-                    yield row | {"lines": page_lines(batch["html"][i].as_py())}
-            yield None
-
-        before, page, done = None, None, []
-        for after in read():
-            if page:
-                near = [p for p in (before, after) if p and p["host"] == page["host"]]
-                nearest = max(near, key=lambda p: len(commonprefix([p["path"], page["path"]])), default=None)
-                done.append((page["page_id"], page["url"], " ".join(main_lines(page["lines"], nearest and nearest["lines"]))))
-            before, page = page, after
-            if len(done) == 256 or not after:
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in done], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))], names=["page_id", "url", "text"])
-                done = []
-
-    return rows.mapInArrow(extracted, "page_id long, url string, text string")
+    checkpoint_root(pages.sparkSession)
+    read = _read(pages)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [" ".join(own_lines(*[x.as_py() for x in row])) for row in zip(batch["page"], batch["before"], batch["after"], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+    rest = _with_neighbours(read.where("text is null").drop("text")).mapInArrow(compared, "page_id long, url string, text string")
+    return read.where("text is not null").drop("lines").union(rest)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
