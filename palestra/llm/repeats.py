@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import KEY, OF_BYTE, PACKED, Prints, batch_of, collected, dealt, heads, keyed, matched, owners, pack, piece_of, pieces_for, text_slices, unkeyed, unpack
+from .fingerprints import KEY, OF_BYTE, PACKED, Prints, batch_of, collected, dealt, heads, keyed, matched, owners, pack, piece_of, pieces_for, scrambled, text_slices, unkeyed, unpack
 
 LENGTH = 200
 #: Bytes of text whose strings one task compares at a time.
 PIECE = 6 << 20
+#: Strings whose anchors are sought at a time.
+STEP = 1 << 18
 ANCHOR = 48
 #: An anchor is chosen by the upper bits of its fingerprint and, of equals, as the first; the lower bits hold its place.
 PLACE = np.uint64((1 << 31) - 1)
@@ -83,24 +85,34 @@ def repeated(batches: list[np.ndarray], *_: np.ndarray) -> np.ndarray:
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all strings of ``length`` bytes within one text: their prints and places, and where their strings start, first and last."""
-    starts = np.ones(len(data), bool)
+    """The anchors of all strings of ``length`` bytes within one text: their prints and places, and where their strings start, first and last.
+
+    Strings are taken ``STEP`` at a time, so an anchor may come twice, each time with strings of its own.  Anchors have small
+    fingerprints by choice; their prints are scrambled once more to spread them evenly.
+    """
+    inside = np.ones(len(data), bool)
     for end, size in zip(offsets[1:], np.diff(offsets)):
-        starts[end - min(size, length - 1) : end] = False
-    starts = np.flatnonzero(starts)
-    if not len(starts):
-        return np.empty(0, np.uint64), starts, starts, starts
-    every = np.arange(len(data) - ANCHOR + 1)
-    prints = Prints(OF_BYTE[data]).of(every, every + ANCHOR)
-    least, span, whole = prints & ~PLACE | every.astype(np.uint64), 1, length - ANCHOR + 1
-    while span < whole:
-        step = min(span, whole - span)
-        least = np.minimum(least[:-step], least[step:])
-        span += step
-    anchor = (least[starts] & PLACE).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    places = anchor[first]
-    return prints[places], places, starts[first], starts[np.append(first[1:], len(starts)) - 1]
+        inside[end - min(size, length - 1) : end] = False
+    found = []
+    for begin in range(0, len(data), STEP):
+        starts = np.flatnonzero(inside[begin : begin + STEP])
+        if not len(starts):
+            continue
+        part = data[begin : begin + STEP + length - 1]
+        every = np.arange(len(part) - ANCHOR + 1)
+        prints = Prints(OF_BYTE[part]).of(every, every + ANCHOR)
+        least, span, whole = prints & ~PLACE | every.astype(np.uint64), 1, length - ANCHOR + 1
+        while span < whole:
+            step = min(span, whole - span)
+            least = np.minimum(least[:-step], least[step:])
+            span += step
+        anchor = (least[starts] & PLACE).astype(np.int64)
+        first = np.flatnonzero(np.diff(anchor, prepend=-1))
+        places = anchor[first]
+        found.append((scrambled(prints[places]), places + begin, starts[first] + begin, starts[np.append(first[1:], len(starts)) - 1] + begin))
+    if not found:
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def repeated_spans(docs: DataFrame, pieces: int, length: int = LENGTH) -> DataFrame:
@@ -167,11 +179,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                edges, sizes = np.zeros(len(data) + 1, np.int64), rows["starts"].value_lengths().fill_null(0).to_numpy()
+                edges, sizes = np.zeros(len(data) + 1, np.int32), rows["starts"].value_lengths().fill_null(0).to_numpy()
                 base = np.repeat(offsets[:-1], sizes)
                 np.add.at(edges, rows["starts"].flatten().to_numpy() + base, 1)
                 np.add.at(edges, rows["ends"].flatten().to_numpy() + base, -1)
-                gone = np.cumsum(edges[:-1]) > 0
+                gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
                 out = []
                 for doc, a, b in zip(rows["doc_id"].to_pylist(), offsets, offsets[1:]):
                     own = gone[a:b]
