@@ -15,6 +15,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(t) -> Column:
+    """A wall-clock time (text or datetime) as a ``timestamp_ntz``; no time zone takes part."""
+    return F.lit(str(t)).cast("timestamp_ntz")
+
+
 def day_of(ts: str | Column) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(col(ts))
@@ -63,12 +68,6 @@ def minutes_to_hhmm(minutes: str | Column) -> Column:
     return F.format_string("%02d:%02d", (m / 60).cast("int"), (m % 60).cast("int"))
 
 
-def hour_start(ts: str | Column) -> Column:
-    """The whole hour at or before a wall-clock timestamp."""
-    t = col(ts)
-    return F.timestamp_add("HOUR", F.hour(t), F.to_date(t).cast("timestamp_ntz"))
-
-
 def parse_flexible_date(text: str | Column) -> Column:
     """Parse ``yyyy-MM-dd``, else ``d/M/yyyy``; impossible dates give NULL.
 

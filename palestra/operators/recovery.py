@@ -7,6 +7,7 @@ Backups are ordinary Parquet folders:
   deleted members kept as ``removed`` rows so their never-logged columns survive
 * ``<root>/diff/full_at=<F>/diff_at=<T>``  rows inserted, updated or deleted between F and T
 * ``<root>/log/cut_at=<T>``                 the change-log rows saved by the export at T
+* ``<root>/late``                           rows that reached the log after the export of their cut
 
 A folder that finished writing is never rewritten, so re-running a backup
 job leaves earlier backups untouched.  Restore reads only the snapshot,
@@ -23,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palestra.functions.columns import wall_clock
 from palestra.functions.dedup import distinct_changes
 from palestra.operators.changes import LOG_EXPORT_HOURS, REMOVED, apply_latest, latest_changes, log_cut
 from palestra.sources.storage import is_complete, list_children, read_texts, write_text
@@ -56,7 +58,7 @@ def snapshot_full(state: DataFrame, root: str, taken_at) -> str:
     """Export the whole table as it stood at ``taken_at`` into its own folder; returns the folder."""
     t = as_datetime(taken_at)
     path = f"{root.rstrip('/')}/full/taken_at={stamp(t)}"
-    write_once(state.withColumn("snapshot_at", F.lit(t).cast("timestamp_ntz")), path)
+    write_once(state.withColumn("snapshot_at", wall_clock(t)), path)
     return path
 
 
@@ -91,21 +93,27 @@ def write_diff(diff: DataFrame, root: str, full_at, diff_at) -> str:
 FINISHED = "_finished"
 
 
-def finished_cuts(spark: SparkSession, root: str) -> set[str]:
-    """Cut stamps recorded as finished: each export lists the cuts it wrote once its write committed."""
-    return {line for text in read_texts(spark, f"{root.rstrip('/')}/log/{FINISHED}")
-            for line in text.splitlines() if line}
+def finished_cuts(spark: SparkSession, root: str) -> dict[str, int]:
+    """The cuts recorded as finished and how many changes of each are saved.
+
+    Each export lists what it wrote once its write has committed; of several numbers for one cut the largest counts.
+    """
+    done: dict[str, int] = {}
+    for line in "\n".join(read_texts(spark, f"{root.rstrip('/')}/log/{FINISHED}")).splitlines():
+        cut, _, saved = line.partition(" ")
+        done[cut] = max(int(saved), done.get(cut, 0))
+    return done
 
 
 def write_log_batches(changes: DataFrame, root: str, after=None, through=None) -> list[str]:
     """Export change-log rows to one folder per hourly cut; finished batches are not rewritten.
 
-    ``after`` and ``through`` limit the export to the cuts in
-    ``(after, through]`` -- the exports that ran in that window.  A run
-    records the cuts it wrote in a manifest under ``log/_finished`` after
-    its write has committed.  New cuts are appended; a cut folder on disk
-    that no manifest lists was left by an export that did not finish, and is
-    replaced whole (dynamic partition overwrite) instead of being added to.
+    The export closes the cuts in ``(after, through]``.  ``through`` is the time of the export, by default now, so a cut
+    whose hour is not over stays open for the next export.  Changes that reach the log after their cut was
+    closed are noticed by its number of rows and saved beside the cuts, in ``late``.
+
+    A run records what it saved in a manifest under ``log/_finished`` after its write has committed.  A cut folder on disk
+    that no manifest lists was left by an export that did not finish, and is replaced whole (dynamic partition overwrite).
     Returns the cut folders written by this run.
     """
     spark = changes.sparkSession
@@ -113,45 +121,53 @@ def write_log_batches(changes: DataFrame, root: str, after=None, through=None) -
     done = finished_cuts(spark, root)
     on_disk = {n.split("=", 1)[1] for n in list_children(spark, log_root) if n.startswith("cut_at=")}
     rows = distinct_changes(changes).withColumn("_cut", log_cut("ts"))
-    lo = stamp(as_datetime(after)) if after is not None else None
-    hi = stamp(as_datetime(through)) if through is not None else None
+    rows = rows.where(F.col("_cut") <= wall_clock(through if through is not None else dt.datetime.now()))
     if after is not None:
-        rows = rows.where(F.col("_cut") > F.lit(as_datetime(after)).cast("timestamp_ntz"))
-    if through is not None:
-        rows = rows.where(F.col("_cut") <= F.lit(as_datetime(through)).cast("timestamp_ntz"))
+        rows = rows.where(F.col("_cut") > wall_clock(after))
     rows = rows.withColumn("cut_at", F.date_format("_cut", "yyyy-MM-dd'T'HH-mm-ss")).drop("_cut")
-    pending = rows.where(~F.col("cut_at").isin(*sorted(done))) if done else rows
-    stale = sorted(c for c in on_disk - done if (lo is None or c > lo) and (hi is None or c <= hi))
-    fresh = pending.where(~F.col("cut_at").isin(*stale)) if stale else pending
-    fresh.hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at").parquet(log_root)
+    sizes = {r["cut_at"]: r["count"] for r in rows.groupBy("cut_at").count().collect()}  # 16 cuts a day
+
+    def of(cuts: set[str]) -> DataFrame:
+        listed = spark.createDataFrame([(c,) for c in sorted(cuts)], "cut_at string")
+        return rows.join(F.broadcast(listed), "cut_at").select(*rows.columns)
+
+    fresh, stale = sizes.keys() - done.keys() - on_disk, (sizes.keys() & on_disk) - done.keys()
+    late = {c for c in sizes.keys() & done.keys() if sizes[c] > done[c]}
+    if fresh:
+        # The manifest hides unfinished cuts, so tasks may move their files into place themselves.
+        (of(fresh).hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at")
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log_root))
     if stale:
-        (pending.where(F.col("cut_at").isin(*stale)).hint("rebalance", "cut_at").write.mode("overwrite")
+        (of(stale).hint("rebalance", "cut_at").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("cut_at").parquet(log_root))
-    now = {n.split("=", 1)[1] for n in list_children(spark, log_root) if n.startswith("cut_at=")}
-    written = sorted((now - on_disk) | set(stale))
-    if written:
-        write_text(spark, f"{log_root}/{FINISHED}/{uuid.uuid4().hex}.txt", "\n".join(written))
+    if late:
+        saved = _saved(spark, root, late)
+        of(late).drop("cut_at").join(saved.select("seq"), "seq", "left_anti").write.mode("append").parquet(f"{root.rstrip('/')}/late")
+    written = sorted(fresh | stale)
+    if written or late:
+        write_text(spark, f"{log_root}/{FINISHED}/{uuid.uuid4().hex}.txt", "\n".join(f"{c} {sizes[c]}" for c in [*written, *sorted(late)]))
     return [f"{log_root}/cut_at={c}" for c in written]
 
 
+def _saved(spark: SparkSession, root: str, cuts) -> DataFrame:
+    """The changes saved in the folders of ``cuts``, and all late ones."""
+    paths = [f"{root.rstrip('/')}/log/cut_at={c}" for c in sorted(cuts)]
+    if is_complete(spark, f"{root.rstrip('/')}/late"):
+        paths.append(f"{root.rstrip('/')}/late")
+    schema = SCHEMAS["change_log"]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_log(spark: SparkSession, root: str, after, until) -> DataFrame:
-    """Logged changes with ``after < ts <= until``, reading only the cut folders that can hold them.
+    """Logged changes with ``after < ts <= until``, reading only the cut folders that can hold them and the late changes.
 
-    Those are the cuts later than ``after`` up to the first cut at or after
-    ``until`` (every change lands in the first cut at or after it), among
-    the finished ones.  The folders are picked by name, so no other cut is
-    listed or opened.
+    The folders are the finished cuts later than ``after`` up to the first one at or after ``until`` (every change lands in the
+    first cut at or after it).  They are picked by name, so no other cut is listed or opened.
     """
-    log_root = f"{root.rstrip('/')}/log"
     lo, hi = stamp(as_datetime(after)), stamp(as_datetime(until))
     later = sorted(c for c in finished_cuts(spark, root) if c > lo)
-    reach = [c for c in later if c < hi] + [c for c in later if c >= hi][:1]
-    schema = SCHEMAS["change_log"]
-    if not reach:
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema).parquet(*[f"{log_root}/cut_at={c}" for c in reach])
-    return log.where((F.col("ts") > F.lit(as_datetime(after)).cast("timestamp_ntz"))
-                     & (F.col("ts") <= F.lit(as_datetime(until)).cast("timestamp_ntz")))
+    log = _saved(spark, root, [c for c in later if c < hi] + [c for c in later if c >= hi][:1])
+    return distinct_changes(log.where((F.col("ts") > wall_clock(after)) & (F.col("ts") <= wall_clock(until))))
 
 
 def latest_full_before(spark: SparkSession, root: str, at) -> dt.datetime | None:

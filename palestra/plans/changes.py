@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from palestra.operators import changes as ch
 from palestra.operators import recovery as rec
 from palestra.sources.tables import MEMBER_COLUMNS, Tables
-from palestra.workspace import new_folder
+from palestra.workspace import lasting_folder, new_folder
 
 _CHANGES = """
   c AS (SELECT DISTINCT ON (seq) * FROM change_log)"""
@@ -86,10 +86,13 @@ WHERE a.member_id IS NULL OR b.member_id IS NULL OR NOT ({same})"""
 DIFFERENTIAL_SQL = _diff_sql("2024-01-14 00:00:00", "2024-01-17 00:00:00")
 
 
-def hourly_log_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Write the change log into its hourly export folders and return each change with its cut."""
+def hourly_log_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the change log into its hourly export folders below ``out`` and return each change with its cut.
+
+    Running it again saves only what the log has gained.
+    """
     t = Tables(spark, root)
-    rec.write_log_batches(t.change_log, new_folder(spark, "backups"))
+    rec.write_log_batches(t.change_log, out or lasting_folder(spark, "backups", root))
     return ch.hourly_log_batches(t.change_log)
 
 

@@ -73,3 +73,37 @@ def test_unfinished_cut_is_replaced_whole(spark, odd, tmp_path):
     assert saved.where(F.col("cut_at") == rec.stamp(cut)).count() == rows.count()
     assert saved.count() == saved.select("seq").distinct().count() == t.change_log.select("seq").distinct().count()
     assert rec.stamp(cut) in rec.finished_cuts(spark, root)
+
+
+def _log(spark, *rows):
+    """Made-up member changes: (seq, ts)."""
+    full = [(q, 1, "U", f"name {q}", None, "monthly", "active", None, t) for q, t in rows]
+    df = spark.createDataFrame(full, "seq long, member_id long, op string, full_name string, email string, plan string, status string, balance decimal(18,2), t string")
+    return df.select("seq", F.col("t").cast("timestamp_ntz").alias("ts"), "member_id", "op", "full_name", "email", "plan", "status", "balance")
+
+
+def test_two_exports_within_an_hour_and_a_late_change_lose_nothing(spark, tmp_path):
+    root, all_of_it = str(tmp_path), ("2024-03-04 00:00:00", "2024-03-05 00:00:00")
+    first = [(1, "2024-03-04 09:10:00"), (2, "2024-03-04 10:20:00")]
+    assert len(rec.write_log_batches(_log(spark, *first), root, through="2024-03-04 10:30:00")) == 1
+    second = [*first, (3, "2024-03-04 10:40:00")]
+    assert len(rec.write_log_batches(_log(spark, *second), root, through="2024-03-04 11:00:00")) == 1
+    late = [*second, (4, "2024-03-04 09:30:00")]
+    for _ in range(2):
+        assert rec.write_log_batches(_log(spark, *late), root, through="2024-03-04 11:05:00") == []
+    assert spark.read.parquet(f"{root}/late").count() == 1
+    assert sorted(r.seq for r in rec.read_log(spark, root, *all_of_it).collect()) == [1, 2, 3, 4]
+    assert [r.seq for r in rec.read_log(spark, root, "2024-03-04 09:15:00", "2024-03-04 10:30:00").orderBy("seq").collect()] == [2, 4]
+
+
+def test_backups_do_not_depend_on_the_session_time_zone(spark, odd):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    t = Tables(spark, odd)
+    direct = ch.members_as_of(t.members, t.change_log, "2024-01-17 15:30:00").select(*MEMBER_COLUMNS).toPandas()
+    spark.conf.set("spark.sql.session.timeZone", "America/El_Salvador")
+    try:
+        assert_same(changes.restore_members_as_of(spark, odd), direct, ["member_id"])
+        taken = changes.weekly_full_snapshot(spark, odd).select(F.col("snapshot_at").cast("string")).distinct().collect()
+        assert [r[0] for r in taken] == ["2024-01-14 00:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
