@@ -30,6 +30,11 @@ def month_of(d: str | Column) -> Column:
     return F.trunc(F.to_date(col(d)), "month")
 
 
+def trim_space(c: str | Column) -> Column:
+    """Text without outer white space of any kind, such as the tabs and carriage returns of CSV files."""
+    return F.btrim(col(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def clean_lower(c: str | Column) -> Column:
     """Trimmed, lower-cased text (NULL stays NULL)."""
     return F.lower(F.trim(col(c)))

@@ -6,33 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palestra.sources import landing, workbooks
 from palestra.sources.tables import Tables
-from palestra.workspace import new_folder
+from palestra.workspace import lasting_folder
 
 
-def _load(spark: SparkSession, loaded: DataFrame, name: str, month_of: str | None,
-          file_column: str = "file_name") -> DataFrame:
-    out = new_folder(spark, name)
-    landing.write_load(loaded, f"{out}/staged", f"{out}/quarantine", month_of, file_column)
-    return loaded
+def _load(loaded: DataFrame, out: str, month_of: str | None) -> DataFrame:
+    """Write the load and read it back, so that lines are parsed once."""
+    return loaded.sparkSession.read.parquet(landing.write_load(loaded, out, month_of)).select(*loaded.columns)
 
 
-def load_member_files(spark: SparkSession, root: str) -> DataFrame:
-    """Stage member files: accepted rows to the staged table, bad lines to quarantine."""
+def load_member_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage member files below ``out``: accepted rows to the staged table, bad lines to quarantine."""
     t = Tables(spark, root)
-    return _load(spark, landing.load_member_files(t.import_lines), "load_member_files", None)
+    return _load(landing.load_member_files(t.import_lines), out or lasting_folder(spark, "load_member_files", root), None)
 
 
-def load_payment_files(spark: SparkSession, root: str) -> DataFrame:
+def load_payment_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load payment files; accepted rows are written partitioned by payment month."""
     t = Tables(spark, root)
-    return _load(spark, landing.load_payment_files(t.import_lines, t.members), "load_payment_files", "paid_on")
+    return _load(landing.load_payment_files(t.import_lines, t.members), out or lasting_folder(spark, "load_payment_files", root), "paid_on")
 
 
-def load_enrollment_files(spark: SparkSession, root: str) -> DataFrame:
+def load_enrollment_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load enrollment files; accepted rows are written partitioned by class month."""
     t = Tables(spark, root)
-    return _load(spark, landing.load_enrollment_files(t.import_lines, t.members, t.schedules),
-                 "load_enrollment_files", "class_date")
+    loaded = landing.load_enrollment_files(t.import_lines, t.members, t.schedules)
+    return _load(loaded, out or lasting_folder(spark, "load_enrollment_files", root), "class_date")
 
 
 def import_reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +41,7 @@ def import_reject_summary(spark: SparkSession, root: str) -> DataFrame:
         landing.load_enrollment_files(t.import_lines, t.members, t.schedules))
 
 
-def load_cash_workbooks(spark: SparkSession, root: str) -> DataFrame:
+def load_cash_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode the workbooks on the executors; stage accepted rows and quarantine the rest."""
-    t = Tables(spark, root)
-    return _load(spark, workbooks.load_cash_workbooks(t.workbooks), "load_cash_workbooks", "paid_on", "path")
+    loaded = workbooks.load_cash_workbooks(Tables(spark, root).workbooks)
+    return _load(loaded, out or lasting_folder(spark, "load_cash_workbooks", root), "paid_on")

@@ -11,6 +11,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, without scheme and host."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

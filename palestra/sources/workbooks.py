@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palestra.functions.columns import parse_flexible_date
+from palestra.functions.columns import parse_flexible_date, trim_space
 from palestra.sources.landing import first_reason
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -34,6 +34,9 @@ _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 #: The header of a cash-register sheet, columns A to F.
 CASH_COLUMNS = ["receipt_no", "member_code", "paid_on", "amount", "method", "note"]
 
+#: The serial number of 9999-12-31, the last day a workbook can hold.
+LAST_DAY = 2_958_465
+
 DECODED_SCHEMA = ("path string, row_num int, " + ", ".join(f"{c} string, {c}_is_number boolean" for c in CASH_COLUMNS))
 
 
@@ -71,9 +74,12 @@ def decode_sheet(content: bytes, width: int) -> Iterator[tuple[int, list[str | N
     sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
     for pos, row in enumerate(sheet.iterfind("m:sheetData/m:row", _NS), start=1):
         number = int(row.get("r") or pos)
+        cells = row.findall("m:c", _NS)
+        if not cells:
+            continue
         texts: list[str | None] = [None] * width
         numeric = [False] * width
-        for col, cell in enumerate(row.findall("m:c", _NS)):
+        for col, cell in enumerate(cells):
             ref = _CELL_REF.match(cell.get("r") or "")
             idx = _column_index(ref.group(1)) if ref else col
             if idx >= width:
@@ -106,7 +112,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Raw cells of every workbook's first sheet: one row per worksheet row (header included)."""
+    """Raw cells of every workbook's first sheet: one row per worksheet row with a cell (header included)."""
     files = workbooks.select("path", "content").repartition("path")
     return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
@@ -122,15 +128,14 @@ def load_cash_workbooks(workbooks: DataFrame) -> DataFrame:
     raw = decode_workbooks(workbooks).where(F.col("row_num") > 1)
 
     def txt(c: str):
-        v = F.trim(F.col(c))
+        v = trim_space(c)
         return F.when(F.length(v) > 0, v)
 
-    cells = [txt(c) for c in CASH_COLUMNS]
-    raw = raw.where(F.coalesce(*cells).isNotNull())
-    serial = F.when(F.col("paid_on_is_number"), F.col("paid_on").cast("double"))
-    paid_on = F.when(serial.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).cast("int"))
+    serial = F.when(F.col("paid_on_is_number"), F.col("paid_on").try_cast("double"))
+    day = F.when(serial.between(0, LAST_DAY), F.floor(serial).cast("int"))
+    paid_on = F.when(F.col("paid_on_is_number"), F.date_add(F.lit("1899-12-30").cast("date"), day)
                      ).otherwise(parse_flexible_date(txt("paid_on")))
-    amount = F.when(F.col("amount_is_number"), F.round(F.col("amount").cast("decimal(38,10)"), 2).cast("decimal(18,2)"))
+    amount = F.when(F.col("amount_is_number"), F.round(F.col("amount").try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"))
     reason = first_reason(
         ("missing_key", txt("receipt_no").isNull() | txt("member_code").isNull()),
         ("bad_date", paid_on.isNull()),

@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from palestra.plans import loads
 from palestra.sources import landing, workbooks
 from palestra.sources.tables import Tables
 
@@ -143,7 +144,8 @@ def test_workbook_cells_are_aligned_and_conformed(spark):
     wb = spark.createDataFrame([("w.xlsx", dt.datetime(2024, 1, 1), len(content), content)],
                                "path string, modification_time timestamp_ntz, length bigint, content binary")
     got = {r.row_num: r for r in workbooks.load_cash_workbooks(wb).collect()}
-    assert sorted(got) == [2, 3, 4, 5]
+    assert sorted(got) == [2, 3, 4, 5, 7]
+    assert (got[7].note, got[7].reject_reason) == (None, "missing_key")
     r2 = got[2]
     assert (r2.receipt_no, r2.member_code, r2.paid_on, r2.amount, r2.method, r2.note, r2.reject_reason) == (
         "C1", "S1", dt.date(2024, 1, 1), Decimal("12.35"), "card", None, None)
@@ -153,11 +155,50 @@ def test_workbook_cells_are_aligned_and_conformed(spark):
 
 
 def test_reloading_the_same_files_adds_no_rows(spark, data_dir, tmp_path):
-    t = Tables(spark, f"{data_dir}/sf0.01")
-    loaded = landing.load_payment_files(t.import_lines, t.members)
-    staged, quarantine = str(tmp_path / "staged"), str(tmp_path / "quarantine")
-    landing.write_load(loaded, staged, quarantine, "paid_on")
-    first = (spark.read.parquet(staged).count(), spark.read.parquet(quarantine).count())
-    landing.write_load(loaded, staged, quarantine, "paid_on")
-    assert (spark.read.parquet(staged).count(), spark.read.parquet(quarantine).count()) == first
-    assert sum(first) == loaded.count()
+    for _ in range(2):
+        loaded = loads.load_payment_files(spark, f"{data_dir}/sf0.01", str(tmp_path))
+        sizes = [landing.loaded_rows(spark, str(tmp_path), table).count() for table in ("staged", "quarantine")]
+        assert sum(sizes) == loaded.count()
+        assert sizes[1] == loaded.where("reject_reason is not null").count()
+
+
+def _landed(spark, *lines, file="landing/members/m.csv"):
+    return spark.createDataFrame([(file, i, line) for i, line in enumerate(("header", *lines), 1)], "file_name string, line_no int, line string")
+
+
+def test_a_mended_line_leaves_the_quarantine(spark, tmp_path):
+    # made-up member lines; another folder holds a file of the same name
+    out, other = str(tmp_path), _landed(spark, "S9,Eva,,,,,,2024-02-30", file="landing/members/old/m.csv")
+    for line in ("S1,Ana,,,,31/02/1990,,", "S1,Ana,,,,28/02/1990,,"):
+        landing.write_load(landing.load_member_files(_landed(spark, line).union(other)), out)
+    assert [r.member_code for r in landing.loaded_rows(spark, out, "staged").collect()] == ["S1"]
+    assert [r.member_code for r in landing.loaded_rows(spark, out, "quarantine").collect()] == ["S9"]
+
+
+def test_white_space_and_long_numbers_stop_no_load(spark):
+    # made-up lines with Windows line ends, tabs and numbers beyond every type
+    rows = landing.load_member_files(_landed(spark, "\tS1\t,Ana,,,,1990-02-28,,2024-01-02\r", " \t\r")).collect()
+    assert [(r.member_code, r.joined_on, r.reject_reason) for r in rows] == [("S1", dt.date(2024, 1, 2), None)]
+    members, schedules = spark.createDataFrame([(1, "S1")], "member_id bigint, member_code string"), spark.createDataFrame([(10,)], "schedule_id bigint")
+    paid = _landed(spark, "R1,S1,2024-01-02,12345678901234567890.5,cash,x", file="landing/payments/p.csv")
+    assert [r.reject_reason for r in landing.load_payment_files(paid, members).collect()] == ["bad_amount"]
+    booked = _landed(spark, "S1,12345678901234567890,2024-01-02,booked", file="landing/enrollments/e.csv")
+    assert [r.reject_reason for r in landing.load_enrollment_files(booked, members, schedules).collect()] == ["bad_number"]
+
+
+def test_a_folder_of_files_gives_the_same_lines(spark, odd, tmp_path):
+    lines = Tables(spark, odd).import_lines.where("not line rlike '[\\r\\n]'").orderBy("file_name", "line_no").collect()
+    want = {}
+    for r in lines:
+        want.setdefault(r.file_name, []).append(r.line or "")
+    for name, text in want.items():
+        path = tmp_path / "in" / name.replace(".csv", " ñ+1.csv")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(text), encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # several tasks a file
+    try:
+        found = {(r.file_name, r.line_no): r.line for r in landing.read_lines(spark, str(tmp_path / "in")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(n.replace(".csv", " ñ+1.csv"), i): x for n, text in want.items() for i, x in enumerate(text, 1)}
