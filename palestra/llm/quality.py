@@ -177,7 +177,8 @@ def verdict(rules: list[Rule]) -> Column:
 def _rules_for(found: DataFrame, labels: DataFrame, **limits: float) -> list[Rule]:
     """Rules learned from the labelled texts that pass the base rules."""
     marks = labels.select("doc_id", (F.col("quality") == 0).alias("poor"))
-    return learn_rules(found.where(~base_failed()).join(marks, "doc_id").checkpoint(), **limits)
+    labelled = found.join(marks, "doc_id").checkpoint()  # filtered only now, or the statistics would be computed for the filter too
+    return learn_rules(labelled.where(~base_failed()), **limits)
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, **limits: float) -> DataFrame:
