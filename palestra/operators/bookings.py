@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palestra.functions.columns import at_time_of_day, hhmm_minutes, month_of, pct, seconds_between
+from palestra.functions.columns import at_time_of_day, hhmm_minutes, month_of, pct, seconds_between, wall_clock
 from palestra.functions.dedup import current_bookings
+from palestra.functions.ordered import running
 from palestra.operators.finance import month_over_month
+from palestra.operators.tables import in_months
 
 SESSION_STATUSES = ("booked", "attended", "no_show")
 
@@ -64,13 +66,12 @@ def class_popularity(enrollments: DataFrame, schedules: DataFrame, class_catalog
 def enrollments_between(enrollments: DataFrame, start, end) -> DataFrame:
     """Bookings first made (smallest booked_at) on a day in ``[start, end)``, with their current row.
 
-    Candidate bookings are found with a range predicate on ``booked_at``
-    that reaches the Parquet scan; only their versions are de-duplicated.
+    A booking first made in the range has a row with ``booked_at`` in it, so candidates are sought there alone; in the stored layout
+    only the months in the range are opened for that.  Then all versions of the candidates are read.
     """
-    lo = F.lit(start).cast("date").cast("timestamp_ntz")
-    hi = F.lit(end).cast("date").cast("timestamp_ntz")
-    candidates = enrollments.where(F.col("booked_at") < hi).select("enrollment_id").distinct()
-    versions = enrollments.join(candidates, "enrollment_id", "left_semi")
+    lo, hi = wall_clock(start), wall_clock(end)
+    inside = in_months(enrollments, start, end).where((F.col("booked_at") >= lo) & (F.col("booked_at") < hi))
+    versions = enrollments.join(inside.select("enrollment_id").distinct(), "enrollment_id", "left_semi")
     cur = current_bookings(versions, with_history=True)
     cur = cur.where((F.col("first_booked_at") >= lo) & (F.col("first_booked_at") < hi))
     return cur.select("enrollment_id", "member_id", "schedule_id", "class_date", "status", "channel",
@@ -323,3 +324,51 @@ def member_attendance_streaks(enrollments: DataFrame) -> DataFrame:
     return per_member.select(
         "member_id", "attended_weeks", "streaks", F.col("_b.weeks").cast("bigint").alias("longest_streak_weeks"),
         F.col("_b.start").alias("longest_streak_start"), F.col("_b.end").alias("longest_streak_end"))
+
+
+def member_booking_conflicts(enrollments: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Bookings whose time overlaps that of other bookings of the same member, with the number of those.
+
+    Overlaps are counted, not listed: a booking overlaps all that start before it ends, less those that ended before it
+    starts.  Both numbers are running counts along each member's starts and ends, taken day by day, so an account that
+    shares very many bookings is split over many tasks.
+    """
+    cur = current_bookings(enrollments, ["member_id", "schedule_id", "class_date", "status"])
+    cur = cur.where("status <> 'cancelled' and member_id is not null").join(schedules.select("schedule_id", "start_time", "duration_min"), "schedule_id")
+    timed = cur.withColumn("starts_at", at_time_of_day("class_date", "start_time"))
+    timed = timed.withColumn("ends_at", F.timestamp_add("MINUTE", F.col("duration_min"), F.col("starts_at"))).where("ends_at > starts_at")
+    # At equal times ends come before starts, so bookings that only touch do not count.
+    edges = timed.select("member_id", "enrollment_id", "starts_at", "ends_at", F.explode(F.array(
+        F.struct(F.col("ends_at").alias("at"), F.lit(0).alias("start")), F.struct(F.col("starts_at").alias("at"), F.lit(1).alias("start")))).alias("edge"))
+    edges = edges.select("*", "edge.*").drop("edge")
+    order, day = ["at", "start", "enrollment_id"], F.to_date("at")
+    edges = running(edges, ["member_id"], order, F.col("start"), day, "started")
+    edges = running(edges, ["member_id"], order, 1 - F.col("start"), day, "ended")
+    others = F.sum(F.when(F.col("start") == 0, F.col("started")).otherwise(-F.col("ended"))) - 1
+    counted = edges.groupBy("enrollment_id").agg(others.cast("bigint").alias("conflicts")).where("conflicts > 0")
+    return timed.join(counted, "enrollment_id").select("enrollment_id", "member_id", "schedule_id", "starts_at", "ends_at", "conflicts")
+
+
+def trainer_substitutions(taught_sessions: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Sessions taught by another trainer than the scheduled one, by the last record of each session."""
+    last = F.max_by("trainer_id", F.struct("recorded_at", "record_id"))
+    taught = taught_sessions.groupBy("schedule_id", "class_date").agg(last.alias("taught_by"))
+    planned = schedules.select("schedule_id", F.col("trainer_id").alias("scheduled_trainer_id"), "duration_min")
+    changed = taught.join(planned, "schedule_id").where(F.col("taught_by").isNotNull() & ~F.col("taught_by").eqNullSafe(F.col("scheduled_trainer_id")))
+    return changed.select("schedule_id", "class_date", "scheduled_trainer_id", "taught_by", "duration_min")
+
+
+def class_recommendations(enrollments: DataFrame, schedules: DataFrame, most: int = 5) -> DataFrame:
+    """Up to ``most`` class types that a member has not attended, by how alike they are to those attended.
+
+    Two types are alike by the share of their attendees who attended both.  Scores are worked out once for each
+    distinct set of attended types, of which there are far fewer than members.
+    """
+    attended = _attended(enrollments).select("member_id", "schedule_id").distinct().join(schedules.select("schedule_id", "catalog_id"), "schedule_id")
+    sets = attended.groupBy("member_id").agg(F.array_sort(F.collect_set("catalog_id")).alias("types"))
+    pairs = class_affinity(enrollments, schedules)
+    alike = pairs.select("catalog_a", "catalog_b", "jaccard").union(pairs.select("catalog_b", "catalog_a", "jaccard")).toDF("attended", "catalog_id", "alike")
+    scores = sets.select("types").distinct().select("types", F.explode("types").alias("attended")).join(alike, "attended")
+    scores = scores.where(~F.array_contains("types", F.col("catalog_id"))).groupBy("types", "catalog_id").agg(F.round(F.sum("alike"), 6).alias("score")).where("score > 0")
+    best = scores.withColumn("rank", F.row_number().over(Window.partitionBy("types").orderBy(F.desc("score"), "catalog_id"))).where(F.col("rank") <= most)
+    return sets.join(best, "types").select("member_id", "rank", "catalog_id", "score")

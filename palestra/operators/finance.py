@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palestra.functions.calendar import fill_months
-from palestra.functions.columns import clean_lower, day_of, month_of, pct, whole_seconds_between
+from palestra.functions.columns import clean_lower, day_of, month_of, pct, wall_clock, whole_seconds_between
 from palestra.functions.dedup import distinct_payments
 from palestra.functions.ordered import count_below, neighbor
+from palestra.operators.tables import in_months
 
 MONEY = "decimal(18,2)"
 
@@ -122,20 +123,37 @@ def refunds_report(payments: DataFrame) -> DataFrame:
 def payments_between(payments: DataFrame, start, end) -> DataFrame:
     """Payments whose day (date of paid_at) lies in ``[start, end)``, one row per payment_id.
 
-    The range predicate on ``paid_at`` is pushed into the Parquet scan (row
-    groups outside the range are skipped) and, for tables written by
-    :func:`palestra.operators.tables.write_table`, also prunes month folders.
+    The range on ``paid_at`` is pushed into the Parquet scan, and a table in the stored layout opens only the months in it.
     """
-    lo = F.lit(start).cast("date").cast("timestamp_ntz")
-    hi = F.lit(end).cast("date").cast("timestamp_ntz")
-    rows = payments.where((F.col("paid_at") >= lo) & (F.col("paid_at") < hi))
-    if "month" in payments.columns:
-        rows = rows.where((F.col("month") >= F.trunc(F.lit(start).cast("date"), "month"))
-                          & (F.col("month") < F.lit(end).cast("date")))
+    rows = in_months(payments, start, end).where((F.col("paid_at") >= wall_clock(start)) & (F.col("paid_at") < wall_clock(end)))
     cols = ["payment_id", "member_id", "paid_on", "paid_at", "amount", "method", "concept", "cashier"]
     return distinct_payments(rows.select(*cols))
 
 
+#: Months that a fee covers; any other payment covers one.
+MONTHS_COVERED = {"annual_fee": 12, "quarterly_fee": 3}
+
+
+def deferred_revenue(payments: DataFrame) -> DataFrame:
+    """Per month: fees received, the part earned by serving that month, and what is still owed in service at its end.
+
+    A fee is earned in equal shares of whole cents over the months it covers; the last month takes the rest.
+    """
+    covered = F.lit(1)
+    for concept, n in MONTHS_COVERED.items():
+        covered = F.when(F.col("concept") == concept, n).otherwise(covered)
+    paid = paid_payments(payments).select("month", "amount", covered.alias("n"), F.expr("bigint(amount * 100)").alias("cents"))
+    months = F.posexplode(F.expr("sequence(month, add_months(month, n - 1), interval 1 month)")).alias("i", "served")
+    shares = paid.where("month is not null").select("cents", "n", months).select("served", F.expr("if(i = n - 1, cents - (n - 1) * (cents div n), cents div n)").alias("cents"))
+    earned = shares.groupBy(F.col("served").alias("month")).agg(_money(F.sum("cents").cast("decimal(20,0)") / 100).alias("earned"))
+    received = paid.groupBy("month").agg(_money(F.sum("amount")).alias("received"))
+    zero = F.lit(0).cast(MONEY)
+    monthly = fill_months(received.join(earned, "month", "full").where("month is not null"), {"received": zero, "earned": zero})
+    monthly = monthly.withColumns({c: F.coalesce(c, zero) for c in ("received", "earned")})
+    upto = Window.orderBy("month")  # one row a month
+    return monthly.select("month", "received", "earned", _money(F.sum(F.col("received") - F.col("earned")).over(upto)).alias("deferred"))
+
+
 def payment_ledger(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each payment with each of its invoices (voided ones too); payments without one get NULLs."""
     p = distinct_payments(payments).select("payment_id", "member_id", "paid_at", "amount")

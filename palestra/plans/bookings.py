@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palestra.operators import bookings as bk
-from palestra.sources.tables import Tables
+from palestra.operators.tables import publish
+from palestra.sources.tables import Tables, read_table
+from palestra.workspace import lasting_folder
 
 # Shared SQL fragment: the current version of every booking.
 _CURRENT = """
@@ -13,8 +15,9 @@ _CURRENT = """
           FROM enrollments) WHERE rn = 1)"""
 
 
-def current_enrollments(spark: SparkSession, root: str) -> DataFrame:
-    return bk.current_enrollments(Tables(spark, root).enrollments)
+def current_enrollments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the table of current bookings as a new version below ``out`` and return it."""
+    return publish(bk.current_enrollments(Tables(spark, root).enrollments), out or lasting_folder(spark, "current_enrollments", root))
 
 
 CURRENT_BOOKINGS_SQL = f"""
@@ -56,7 +59,7 @@ SELECT *, CAST(dense_rank() OVER (ORDER BY enrollments DESC) AS BIGINT) AS rank
 
 def enrollments_between(spark: SparkSession, root: str, start: str = "2024-03-15",
                         end: str = "2024-06-15") -> DataFrame:
-    return bk.enrollments_between(Tables(spark, root).enrollments, start, end)
+    return bk.enrollments_between(read_table(spark, root, "enrollments", layout=True), start, end)
 
 
 BOOKINGS_IN_RANGE_SQL = f"""
@@ -308,3 +311,49 @@ SELECT member_id, CAST(attended_weeks AS BIGINT) AS attended_weeks, streaks, wee
        start AS longest_streak_start, "end" AS longest_streak_end
 FROM r WHERE rn = 1
 """
+
+
+def member_booking_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bk.member_booking_conflicts(t.enrollments, t.schedules)
+
+
+BOOKING_CONFLICTS_SQL = f"""
+WITH {_CURRENT},
+  b AS (SELECT enrollment_id, member_id, schedule_id, class_date + CAST(start_time AS TIME) AS starts_at,
+               class_date + CAST(start_time AS TIME) + to_minutes(duration_min) AS ends_at
+        FROM cur JOIN schedules USING (schedule_id) WHERE status <> 'cancelled' AND member_id IS NOT NULL)
+SELECT a.*, count(*) AS conflicts
+FROM b a JOIN b o ON a.member_id = o.member_id AND a.enrollment_id <> o.enrollment_id AND a.starts_at < o.ends_at AND o.starts_at < a.ends_at
+GROUP BY ALL
+"""
+
+
+def trainer_substitutions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bk.trainer_substitutions(t.taught_sessions, t.schedules)
+
+
+SUBSTITUTIONS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY schedule_id, class_date ORDER BY recorded_at DESC, record_id DESC) AS n FROM taught_sessions)
+SELECT schedule_id, class_date, s.trainer_id AS scheduled_trainer_id, r.trainer_id AS taught_by, duration_min
+FROM r JOIN schedules s USING (schedule_id) WHERE n = 1 AND r.trainer_id IS NOT NULL AND r.trainer_id IS DISTINCT FROM s.trainer_id
+"""
+
+
+def class_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bk.class_recommendations(t.enrollments, t.schedules)
+
+
+RECOMMENDATIONS_SQL = f"""
+WITH {_CURRENT}, {_ATTENDED},
+  mc AS (SELECT DISTINCT member_id, s.catalog_id FROM att JOIN schedules s USING (schedule_id)),
+  per AS (SELECT catalog_id, count(*) AS n FROM mc GROUP BY 1),
+  sh AS (SELECT a.catalog_id AS a, b.catalog_id AS b, count(*) AS n FROM mc a JOIN mc b ON a.member_id = b.member_id AND a.catalog_id <> b.catalog_id GROUP BY 1, 2),
+  sim AS (SELECT a, b, sh.n / (pa.n + pb.n - sh.n) AS s FROM sh JOIN per pa ON pa.catalog_id = a JOIN per pb ON pb.catalog_id = b),
+  sc AS (SELECT member_id, b AS catalog_id, floor(sum(s) * 1e6 + 0.5) / 1e6 AS score FROM mc JOIN sim ON a = mc.catalog_id
+         WHERE NOT EXISTS (FROM mc x WHERE x.member_id = mc.member_id AND x.catalog_id = b) GROUP BY 1, 2),
+  rk AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score DESC, catalog_id) AS rank FROM sc WHERE score > 0)
+SELECT member_id, rank, catalog_id, score FROM rk WHERE rank <= 5
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palestra.operators import finance as fin
-from palestra.sources.tables import Tables
+from palestra.sources.tables import Tables, read_table
 
 # Shared SQL fragments: one row per payment with its day and month.
 _PAYMENTS = """
@@ -106,7 +106,7 @@ SELECT *, CASE WHEN gross <> 0 THEN 100.0 * CAST(refunded AS DOUBLE) / CAST(gros
 
 def payments_between(spark: SparkSession, root: str, start: str = "2024-03-15",
                      end: str = "2024-06-15") -> DataFrame:
-    return fin.payments_between(Tables(spark, root).payments, start, end)
+    return fin.payments_between(read_table(spark, root, "payments", layout=True), start, end)
 
 
 PAYMENTS_IN_RANGE_SQL = """
@@ -204,3 +204,21 @@ SELECT member_id, recency_days, frequency, monetary, r_score, f_score, m_score,
 
 def payment_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return fin.payment_amount_quantiles(Tables(spark, root).payments)
+
+
+def deferred_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return fin.deferred_revenue(Tables(spark, root).payments)
+
+
+DEFERRED_REVENUE_SQL = f"""
+WITH {_PAYMENTS},
+  n AS (SELECT month, amount, CAST(amount * 100 AS BIGINT) AS cents,
+               CASE concept WHEN 'annual_fee' THEN 12 WHEN 'quarterly_fee' THEN 3 ELSE 1 END AS n FROM p WHERE month IS NOT NULL),
+  i AS (SELECT *, unnest(range(n)) AS i FROM n),
+  e AS (SELECT CAST(month + to_months(i) AS DATE) AS month, sum(CASE WHEN i = n - 1 THEN cents - (n - 1) * trunc(cents / n) ELSE trunc(cents / n) END) / 100 AS earned
+        FROM (SELECT month, cents, n, CAST(i AS INTEGER) AS i FROM i) GROUP BY 1),
+  r AS (SELECT month, sum(amount) AS received FROM n GROUP BY 1),
+  cal AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM e),
+  b AS (SELECT month, coalesce(received, 0) AS received, coalesce(earned, 0) AS earned FROM cal LEFT JOIN r USING (month) LEFT JOIN e USING (month))
+SELECT *, round(sum(received - earned) OVER (ORDER BY month), 2) AS deferred FROM b
+"""

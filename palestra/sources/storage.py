@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +63,14 @@ def read_texts(spark: SparkSession, folder: str) -> list[str]:
             finally:
                 stream.close()
     return texts
+
+
+def new_version(path: str) -> str:
+    """The folder for a new version of the table at ``path``; later versions have names that sort after earlier ones."""
+    return f"{path.rstrip('/')}/version={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version of the table at ``path`` that was written to its end, or None."""
+    names = [n for n in list_children(spark, path) if n.startswith("version=")]
+    return next((f"{path.rstrip('/')}/{n}" for n in reversed(names) if is_complete(spark, f"{path.rstrip('/')}/{n}")), None)

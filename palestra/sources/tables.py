@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from palestra.sources.storage import latest_version
+
 _L, _I, _S, _D, _B = T.LongType(), T.IntegerType(), T.StringType(), T.DateType(), T.BooleanType()
 _TS = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
@@ -58,6 +60,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("space_id", _L), ("space_name", _S), ("kind", _S), ("capacity", _I), ("floor", _I)),
 }
 
+#: Tables beside the gym's own records: who taught each session.
+SIGN_INS = _schema(("record_id", _L), ("schedule_id", _L), ("class_date", _D), ("trainer_id", _L), ("recorded_at", _TS))
+
+#: The four schemas of the stored layout and their tables.
+DOMAINS = {
+    "people": ["members"],
+    "finance": ["payments", "invoices"],
+    "staff": ["trainers"],
+    "operations": ["class_catalog", "spaces", "schedules", "enrollments"],
+}
+
 #: Columns of the members table, in order; used by change handling and backups.
 MEMBER_COLUMNS = [f.name for f in SCHEMAS["members"].fields]
 
@@ -67,9 +80,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read gym table ``name`` from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def stored_path(root: str, name: str) -> str | None:
+    """Location of a gym table in the stored layout, below its schema; None for other tables."""
+    return next((f"{root.rstrip('/')}/{domain}/{name}" for domain, names in DOMAINS.items() if name in names), None)
+
+
+def read_table(spark: SparkSession, root: str, name: str, layout: bool = False) -> DataFrame:
+    """Read gym table ``name`` from ``root`` with its declared schema.
+
+    ``root`` holds either plain files or the stored layout, whose latest version is read.  With ``layout`` a stored table also
+    shows the column that its folders are named by, so that lookups can skip folders.
+    """
+    schema = SIGN_INS if name == "taught_sessions" else SCHEMAS[name]
+    stored = stored_path(root, name)
+    version = latest_version(spark, stored) if stored else None
+    if version is None:
+        return spark.read.schema(schema).parquet(table_path(root, name))
+    rows = spark.read.schema(schema).parquet(version)
+    return rows if layout else rows.select(*schema.names)
 
 
 class Tables:
@@ -80,7 +108,7 @@ class Tables:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name not in SCHEMAS and name != "taught_sessions":
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 

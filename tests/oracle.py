@@ -13,7 +13,7 @@ from palestra.sources.tables import SCHEMAS, table_path
 
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, "taught_sessions"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con.execute(sql).df()
 
