@@ -5,6 +5,10 @@ schema and writes through a checkpoint, so that a stopped job restarted on
 the same checkpoint resumes where it stopped.  ``available_now=True``
 processes everything that has arrived and then stops (the usual way to run
 a stream on a schedule); otherwise the job keeps running.
+
+Jobs that keep state per event or payment id hold it in Spark's state store.  For long streams let it live on disk:
+``spark.sql.streaming.stateStore.providerClass`` =
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``.
 """
 
 from __future__ import annotations
@@ -19,9 +23,7 @@ from palestra.functions.dedup import BOOKING_COLUMNS, current_bookings
 from palestra.operators.audit import EVENT_COLUMNS, failed_login, rules
 from palestra.sources.storage import exists
 from palestra.sources.tables import MONEY, SCHEMAS
-from palestra.streaming.tables import BucketedTable, SnapshotTable, touched_buckets
-
-BUCKETS = 16
+from palestra.streaming.tables import MergedTable, SnapshotTable
 
 
 def read_arrivals(spark: SparkSession, table: str, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def audit_monitor(spark: SparkSession, source: str, output: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         hits = audit_hits(batch).dropDuplicates(["event_id", "rule"]).withColumn("event_day", F.to_date("event_time"))
-        hits = hits.persist()
+        found = hits = hits.persist()
         days = [r["event_day"] for r in hits.select("event_day").distinct().collect()]
         if days:
             if exists(spark, output):
@@ -84,7 +86,7 @@ def audit_monitor(spark: SparkSession, source: str, output: str, checkpoint: str
                           .select("event_id", "rule", "event_day"))
                 hits = hits.join(stored, ["event_id", "rule", "event_day"], "left_anti")
             hits.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(output)
-        hits.unpersist()
+        found.unpersist()
 
     return _start(events, sink, checkpoint, available_now)
 
@@ -108,71 +110,54 @@ def failed_login_bursts(spark: SparkSession, source: str, output: str, checkpoin
 
     Windowed counts live in the streaming state store; events later than
     ``lateness`` behind the newest event are dropped by the watermark and
-    the state of closed windows is released.  Repeated events are counted
-    once (distinct event ids per window).  Every micro-batch upserts the
+    the state of closed windows is released.  Repeated events are dropped by
+    their id first, so a window holds counts only.  Every micro-batch upserts the
     windows that reached the threshold into the alerts table.
     """
     events = read_arrivals(spark, "audit_events", source, files_per_batch).where(failed_login())
-    events = events.withColumn("_t", _epoch_instant(F.col("event_time"))).withWatermark("_t", lateness)
+    events = events.withColumn("_t", _epoch_instant(F.col("event_time"))).withWatermark("_t", lateness).dropDuplicates(["event_id", "_t"])
     counts = events.groupBy(clean_lower("login_name").alias("login"),
                             F.window("_t", f"{window_minutes} minutes").alias("w")).agg(
-        F.size(F.collect_set("event_id")).cast("bigint").alias("failures"),
+        F.count(F.lit(1)).alias("failures"),
         F.size(F.collect_set("client_host")).cast("bigint").alias("hosts"))
     table = SnapshotTable(spark, output, ALERT_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         alerts = batch.where(F.col("failures") >= threshold).select(
             "login", _wall_clock(F.col("w.start")).alias("window_start"),
             _wall_clock(F.col("w.end")).alias("window_end"), "failures", "hosts")
         old = table.read(before=batch_id)
         kept = old.join(alerts.select("login", "window_start"), ["login", "window_start"], "left_anti")
         table.commit(kept.unionByName(alerts), batch_id)
+        batch.unpersist()
 
     return _start(counts, sink, checkpoint, available_now, mode="update")
 
 
 # --- current bookings and live occupancy -----------------------------------------------------
 
-def _booking_table(spark: SparkSession, path: str, buckets: int) -> BucketedTable:
-    schema = SCHEMAS["enrollments"]
-    return BucketedTable(spark, path, schema, F.pmod(F.xxhash64("enrollment_id"), F.lit(buckets)))
-
-
-def _merge_bookings(table: BucketedTable, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Merge a micro-batch of versions into the current table; return (previous, new) current rows of its bookings."""
-    incoming = table.bucket_of(current_bookings(batch, BOOKING_COLUMNS))
-    buckets = touched_buckets(incoming)
-    previous = table.bucket_of(table.read(buckets, before=batch_id))
-    merged = table.bucket_of(current_bookings(previous.drop("bucket").unionByName(incoming.drop("bucket")),
-                                              BOOKING_COLUMNS))
-    table.commit(merged, batch_id)
-    ids = incoming.select("enrollment_id")
-    before = previous.join(ids, "enrollment_id", "left_semi")
-    after = table.read(buckets, before=batch_id + 1).join(ids, "enrollment_id", "left_semi")
-    return before, after
+def _booking_table(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, SCHEMAS["enrollments"], lambda rows: current_bookings(rows, BOOKING_COLUMNS))
 
 
 def enrollment_upsert(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      available_now: bool = True, files_per_batch: int | None = None,
-                      buckets: int = BUCKETS) -> StreamingQuery:
+                      available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the current-bookings table up to date from arriving booking versions.
 
-    Each micro-batch is reduced to its newest version per booking and merged
-    into the hash buckets it touches; a late version with an older
+    Each micro-batch adds its newest version per booking, and readers take the newest of all; a late version with an older
     ``updated_at`` never replaces a newer one and repeats change nothing.
     """
-    table = _booking_table(spark, output, buckets)
+    table = _booking_table(spark, output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _merge_bookings(table, batch, batch_id)
-        batch.unpersist()
+        table.add(current_bookings(batch, BOOKING_COLUMNS), batch_id)
 
     return _start(read_arrivals(spark, "enrollments", source, files_per_batch), sink, checkpoint, available_now)
 
 
-def read_current_bookings(spark: SparkSession, output: str, buckets: int = BUCKETS) -> DataFrame:
-    return _booking_table(spark, output, buckets).read().select("enrollment_id", *BOOKING_COLUMNS)
+def read_current_bookings(spark: SparkSession, output: str) -> DataFrame:
+    return _booking_table(spark, output).read().select("enrollment_id", *BOOKING_COLUMNS)
 
 
 OCCUPANCY_SCHEMA = T.StructType([T.StructField("schedule_id", T.LongType()), T.StructField("class_date", T.DateType())]
@@ -182,23 +167,24 @@ _STATUS_COUNTS = {"booked": ("booked", "attended", "no_show"), "attended": ("att
                   "cancelled": ("cancelled",), "no_show": ("no_show",)}
 
 
-def _occupancy_table(spark: SparkSession, path: str) -> BucketedTable:
-    month_index = F.year("class_date") * 12 + F.month("class_date")
-    return BucketedTable(spark, path, OCCUPANCY_SCHEMA, month_index)
+def _occupancy_table(spark: SparkSession, path: str) -> MergedTable:
+    counts = [*_STATUS_COUNTS, "bookings"]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("schedule_id", "class_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]).where("bookings > 0")
+
+    return MergedTable(spark, path, OCCUPANCY_SCHEMA, merge)
 
 
 def session_occupancy_stream(spark: SparkSession, source: str, output: str, checkpoint: str, schedules: DataFrame,
-                             available_now: bool = True, files_per_batch: int | None = None,
-                             buckets: int = BUCKETS) -> StreamingQuery:
+                             available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain per-session occupancy (schedule_id, class_date) from arriving booking versions.
 
-    The job keeps its own current-bookings table (``<output>/bookings``).
-    Each micro-batch compares the previous and the new current row of the
-    bookings it touches and turns the difference into +1/-1 status counts
-    per session, which are added to the occupancy table
-    (``<output>/occupancy``, one bucket per class month).
+    The job keeps its own current-bookings table (``<output>/bookings``).  Each micro-batch looks up the bookings it touches, and the
+    difference between their rows before and after becomes +1/-1 status counts per session, which are added to the
+    occupancy table (``<output>/occupancy``).
     """
-    bookings = _booking_table(spark, f"{output}/bookings", buckets)
+    bookings = _booking_table(spark, f"{output}/bookings")
     occupancy = _occupancy_table(spark, f"{output}/occupancy")
     known = schedules.select("schedule_id").distinct()
 
@@ -209,18 +195,16 @@ def session_occupancy_stream(spark: SparkSession, source: str, output: str, chec
             for name, values in _STATUS_COUNTS.items()], F.lit(sign).cast("bigint").alias("bookings"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        before, after = _merge_bookings(bookings, batch, batch_id)
-        deltas = counts(before, -1).unionByName(counts(after, 1)).join(known, "schedule_id", "left_semi")
-        deltas = occupancy.bucket_of(deltas).persist()
-        months = touched_buckets(deltas)
-        old = occupancy.bucket_of(occupancy.read(months, before=batch_id))
-        cols = list(_STATUS_COUNTS) + ["bookings"]
-        merged = (old.unionByName(deltas).groupBy("bucket", "schedule_id", "class_date")
-                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in cols]).where(F.col("bookings") > 0))
-        occupancy.commit(merged, batch_id)
-        deltas.unpersist()
-        batch.unpersist()
+        new = current_bookings(batch, BOOKING_COLUMNS).persist()
+        touched = bookings.rows(before=batch_id).join(new.select("enrollment_id"), "enrollment_id", "left_semi")
+        before = current_bookings(touched, BOOKING_COLUMNS).persist()
+        after = current_bookings(before.unionByName(new), BOOKING_COLUMNS)
+        changes = counts(before, -1).unionByName(counts(after, 1)).join(known, "schedule_id", "left_semi")
+        sums = [F.sum(c).alias(c) for c in (*_STATUS_COUNTS, "bookings")]
+        occupancy.add(changes.groupBy("schedule_id", "class_date").agg(*sums), batch_id)
+        bookings.add(new, batch_id)
+        before.unpersist()
+        new.unpersist()
 
     return _start(read_arrivals(spark, "enrollments", source, files_per_batch), sink, checkpoint, available_now)
 
@@ -250,8 +234,10 @@ def daily_revenue(spark: SparkSession, source: str, output: str, checkpoint: str
     table = SnapshotTable(spark, output, DAILY_REVENUE_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         old = table.read(before=batch_id)
         table.commit(old.join(batch.select("day"), "day", "left_anti").unionByName(batch), batch_id)
+        batch.unpersist()
 
     return _start(per_day, sink, checkpoint, available_now, mode="update")
 

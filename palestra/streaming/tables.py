@@ -1,22 +1,18 @@
 """Tables that streaming sinks merge micro-batches into.
 
-Parquet files cannot be updated in place, so every commit writes a new
-version folder named after the micro-batch id, and readers take the newest
-version.  Re-running a micro-batch after a failure rewrites the same
-version from the same previous version, so a restart neither loses nor
-repeats updates.
-
-* :class:`SnapshotTable` keeps the whole (small) table in each version:
-  ``<path>/v=<batch>``.
-* :class:`BucketedTable` splits a large table into hash buckets of its key
-  and writes only the buckets a micro-batch touches:
-  ``<path>/bucket=<b>/v=<batch>``.
+Parquet files cannot be updated in place, so every commit writes a new folder named after the micro-batch id.
+Re-running a micro-batch after a failure rewrites the same folder, so a restart neither loses nor repeats updates.
+
+* :class:`SnapshotTable` keeps the whole (small) table in each version: ``<path>/v=<batch>``.
+* :class:`MergedTable` takes in only the rows of each micro-batch, and readers merge them.  Now and then
+  the merged table is written out whole (``<path>/whole=<batch>``), and readers start from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from palestra.sources.storage import is_complete, list_children
@@ -48,42 +44,31 @@ class SnapshotTable:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
 
 
-class BucketedTable:
-    """A large keyed table split into buckets by ``bucket`` (for instance a key hash), each with its own versions."""
+class MergedTable:
+    """A large table to which each micro-batch adds rows; ``merge`` turns all rows added into those that count.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.bucket_expr = bucket
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", self.bucket_expr)
-
-    def _latest_paths(self, buckets: list[int], before: int) -> list[str]:
-        paths = []
-        for b in buckets:
-            folder = f"{self.path}/bucket={b}"
-            done = [v for v in _version_numbers(self.spark, folder) if v < before]
-            if done:
-                paths.append(f"{folder}/v={max(done)}")
-        return paths
-
-    def read(self, buckets: list[int] | None = None, before: int = 1 << 62) -> DataFrame:
-        """Current rows of ``buckets`` (all buckets by default) as of versions older than ``before``."""
-        if buckets is None:
-            buckets = [int(n.split("=", 1)[1]) for n in list_children(self.spark, self.path)
-                       if n.startswith("bucket=")]
-        paths = self._latest_paths(buckets, before)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    ``merge`` must give the same result when rows that it has merged before are merged again with later ones.  Folders older than the last
+    whole table are no longer read; the storage's retention rules may remove them.
+    """
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write the new rows of every bucket present in ``df`` (which has a ``bucket`` column)."""
-        (df.select(*self.schema.fieldNames(), "bucket").withColumn("v", F.lit(version))
-         .repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "v").parquet(self.path))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], whole_every: int = 64):
+        self.spark, self.path, self.schema, self.merge, self.whole_every = spark, path.rstrip("/"), schema, merge, whole_every
+
+    def _folders(self, before: int) -> list[str]:
+        found = [n.split("=", 1) for n in list_children(self.spark, self.path) if is_complete(self.spark, f"{self.path}/{n}")]
+        whole = max((int(v) for kind, v in found if kind == "whole" and int(v) < before), default=None)
+        added = sorted(int(v) for kind, v in found if kind == "v" and int(v) < before and (whole is None or int(v) > whole))
+        return [f"{self.path}/v={v}" for v in added] + ([f"{self.path}/whole={whole}"] if whole is not None else [])
 
+    def rows(self, before: int = 1 << 62) -> DataFrame:
+        """The rows added by micro-batches older than ``before``, not merged yet."""
+        folders = self._folders(before)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers of a micro-batch (at most the table's bucket count)."""
-    return sorted(r["bucket"] for r in df.select("bucket").distinct().collect())
+    def read(self, before: int = 1 << 62) -> DataFrame:
+        return self.merge(self.rows(before)).select(*self.schema.fieldNames())
+
+    def add(self, df: DataFrame, version: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        if version % self.whole_every == self.whole_every - 1:
+            self.read(version + 1).write.mode("overwrite").parquet(f"{self.path}/whole={version}")
