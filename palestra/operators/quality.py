@@ -16,10 +16,10 @@ def _duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent."""
-    c = child.select(F.col(fk).alias("_k")).where(F.col("_k").isNotNull())
-    p = parent.select(F.col(pk).alias("_k")).distinct()
-    return c.join(p, "_k", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+    """Child rows whose non-NULL reference has no parent, counted per key before the join so that no key is hot."""
+    keys = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_k")).count()
+    lost = keys.join(parent.select(F.col(pk).alias("_k")), "_k", "left_anti")
+    return lost.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
 
 
 def integrity_report(db: dict[str, DataFrame]) -> DataFrame:
@@ -53,14 +53,16 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     All columns are profiled in one pass: the table is unpivoted into
     (column, value-as-text) pairs, distinct values are found by a
     (column, value) aggregation, and counts are summed per column.
+    Long values stand for themselves by their SHA-256, so the shuffle stays small.
     """
     fields = df.schema.fields
 
     def as_text(f: T.StructField):
         c = F.col(f.name)
         if isinstance(f.dataType, T.BinaryType):
-            return F.hex(c)
-        return c.cast("string")
+            return F.sha2(c, 256)
+        text = c.cast("string")
+        return F.when(F.length(text) > 64, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
 
     cells = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), as_text(f).alias("v"),
