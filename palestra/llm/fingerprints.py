@@ -185,10 +185,19 @@ def pieces_for(docs: DataFrame, bytes_each: int) -> int:
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``mark`` and ``text``, dealt by the first two, which together tell documents apart even if ids repeat.
 
+    Texts that more rows have also get ``copies``, their number, and ``first``, the smallest id; ``different`` takes each text once.
     A missing id counts as the largest of all; ``unkeyed`` takes it out again.  Joins on ``KEY`` reuse this shuffle of the texts.
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), F.hash("text").alias("mark"), "text")
-    return rows.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
+    digests = rows.select(*KEY, F.unhex(F.md5("text")).alias("digest"))
+    shared = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = digests.join(shared, "digest").select(*KEY, "first", "copies").distinct()
+    return rows.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY).join(copies, KEY, "left")
+
+
+def different(rows: DataFrame) -> DataFrame:
+    """The ``keyed`` rows without those whose text a smaller id has, so that no text is searched once for each copy."""
+    return rows.where("copies is null or doc_id = first").drop("copies", "first")
 
 
 def unkeyed() -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import KEY, PACKED, Prints, dealt, keyed, matched, pieces_for, text_slices, unkeyed, word_prints
+from .fingerprints import KEY, PACKED, Prints, dealt, different, keyed, matched, pieces_for, text_slices, unkeyed, word_prints
 
 WINDOW = 13
 
@@ -97,8 +97,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         for batch in batches:
             for rows, _, _ in text_slices(batch):
                 out = []
-                for doc, text, places in zip(*[rows[c] for c in ("doc_id", "text", "places")], strict=True):
+                for doc, text, places, first in zip(*[rows[c] for c in ("doc_id", "text", "places", "first")], strict=True):
                     words = (text.as_py() or "").encode().split()
+                    if first.is_valid and first.as_py() < doc.as_py() and len(words) >= window:  # a copy of a whole earlier text
+                        out.append((doc.as_py(), len(words), len(words), ""))
+                        continue
                     gone = np.zeros(len(words) + 1, np.int32)
                     if places.is_valid:
                         at = places.values.to_numpy()
@@ -109,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                     out.append((doc.as_py(), len(words), len(words) - len(kept), b" ".join(kept).decode()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    left = together.join(repeated_places(together, pieces, window), KEY, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    left = together.join(repeated_places(different(together), pieces, window), KEY, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
     return left.withColumn("doc_id", unkeyed())
 
 

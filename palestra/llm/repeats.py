@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import KEY, OF_BYTE, PACKED, Prints, batch_of, collected, dealt, heads, keyed, matched, owners, pack, piece_of, pieces_for, scrambled, text_slices, unkeyed, unpack
+from .fingerprints import KEY, OF_BYTE, PACKED, Prints, batch_of, collected, dealt, different, heads, keyed, matched, owners, pack, piece_of, pieces_for, scrambled, text_slices, unkeyed, unpack
 
 LENGTH = 200
 #: Bytes of text whose strings one task compares at a time.
@@ -184,13 +184,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 np.add.at(edges, rows["starts"].flatten().to_numpy() + base, 1)
                 np.add.at(edges, rows["ends"].flatten().to_numpy() + base, -1)
                 gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
+                copied = rows["copies"].is_valid().to_numpy(zero_copy_only=False) & (np.diff(offsets) >= length)
+                gone |= np.repeat(copied, np.diff(offsets))
                 out = []
                 for doc, a, b in zip(rows["doc_id"].to_pylist(), offsets, offsets[1:]):
                     own = gone[a:b]
                     out.append((doc, b - a, int(own.sum()), int((np.diff(own.view(np.int8), prepend=0) == 1).sum()), data[a:b][~own].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    left = together.join(repeated_spans(together, pieces, length), KEY, "left")
+    left = together.join(repeated_spans(different(together), pieces, length), KEY, "left")
     return left.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumn("doc_id", unkeyed())
 
 
