@@ -56,8 +56,3 @@ def current_bookings(enrollments: DataFrame, columns: list[str] | None = None,
     if with_history:
         out += ["versions", "first_booked_at"]
     return grouped.select(*out)
-
-
-def first_booking_times(enrollments: DataFrame) -> DataFrame:
-    """``enrollment_id, first_booked_at``: the smallest booked_at per booking."""
-    return enrollments.groupBy("enrollment_id").agg(F.min("booked_at").alias("first_booked_at"))

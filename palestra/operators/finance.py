@@ -17,6 +17,7 @@ from palestra.functions.columns import clean_lower, day_of, month_of, pct, wall_
 from palestra.functions.dedup import distinct_payments
 from palestra.functions.ordered import count_below, neighbor
 from palestra.operators.tables import in_months
+from palestra.workspace import checkpoint_root
 
 MONEY = "decimal(18,2)"
 
@@ -251,11 +252,12 @@ def rfm_segments(payments: DataFrame, as_of) -> DataFrame:
     a distributed prefix sum (:func:`count_below`), never from a global
     window over all members.
     """
+    checkpoint_root(payments.sparkSession)
     p = paid_payments(payments)
     m = p.groupBy("member_id").agg(
         F.date_diff(F.lit(as_of).cast("date"), F.max("day")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"), _money(F.sum("amount")).alias("monetary"))
-    m = m.cache()
+    m = m.checkpoint()
     n = F.col("_n")
 
     def worse(col: str, larger_is_worse: bool) -> DataFrame:

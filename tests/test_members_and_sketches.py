@@ -121,7 +121,7 @@ def test_active_members_close_to_exact(spark, sf001):
     got = {r.month: r.active_members for r in bookings.approx_active_members(spark, sf001).collect()}
     assert set(got) == set(exact)
     for month, n in exact.items():
-        assert abs(got[month] - n) <= max(2, 0.05 * n), month
+        assert abs(got[month] - n) <= 0.05 * n, month
 
 
 def test_quality_profile_matches_pandas(spark, data_dir):
