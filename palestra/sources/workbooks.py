@@ -20,11 +20,11 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palestra.functions.columns import parse_flexible_date, trim_space
-from palestra.sources.landing import first_reason
+from palestra.sources.landing import first_reason, name_below
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -117,6 +117,12 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """All workbooks below ``folder``: path (relative to it) and content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.xlsx").load(folder)
+    return files.select(name_below(spark, folder).alias("path"), "content")
+
+
 def load_cash_workbooks(workbooks: DataFrame) -> DataFrame:
     """Typed payment rows from cash-register workbooks, bad rows kept with a reason.
 
