@@ -156,6 +156,8 @@ def repeated_spans(docs: DataFrame, pieces: int, length: int = LENGTH) -> DataFr
             stretches.append((*owners(row, first), counts))
         docs, marks, places, counts = map(np.concatenate, zip(*stretches))
         hit = np.flatnonzero(arrays.found())
+        if not len(hit):  # anchors can repeat where no whole string does
+            return docs[:0], marks[:0], places[:0], places[:0]
         begins = np.cumsum(counts) - counts
         of = np.searchsorted(begins, hit, "right") - 1
         first = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(hit, prepend=0) > length))

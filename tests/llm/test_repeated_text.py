@@ -53,6 +53,18 @@ def test_strings(spark, texts):
     assert sorted(found, key=str) == sorted(_without_strings(texts), key=str)
 
 
+def test_shared_sentence_shorter_than_a_string_stays(spark):
+    sentence = prose(30, 60)[:150]
+    texts = [(i, f"{prose(30 + i, 80)} {sentence} {prose(40 + i, 80)}") for i in (1, 2)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(documents(spark, texts)).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(found) == [(i, len(t), 0, 0, t.encode()) for i, t in texts]
+
+
 def test_suffix_arrays_grow_geometrically():
     pick, arrays, batches = np.random.default_rng(0), SuffixArrays(), []
     for size in pick.integers(1, 400, 60):
