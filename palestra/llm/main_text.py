@@ -1,7 +1,7 @@
 """The main text of web pages: markup where it speaks, and comparison with the nearest page of the site where it is silent.
 
 A page is read as lines, the text between block-level tags.  An ``article`` or ``main`` element marks its lines as content; menus,
-headers, footers, sidebars, notices, adverts, forms and reader comments mark theirs as furniture.  For pages without such a content element, the
+headers, footers, sidebars, notices, adverts, forms and reader comments mark theirs as furniture.  A form may hold an article, and anything may hold ``main``.  For pages without such a content element, the
 page with the nearest URL path on the same host tells the rest: lines on the longest common subsequence of both
 pages belong to the site and go.
 
@@ -37,10 +37,11 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = set("nav footer aside form menu dialog".split())
 CONTENT = {"article", "main"}
-#: Words of ``class``, ``id`` and ``role`` that name furniture.
+#: Names in ``class``, ``id`` and ``role`` that tell furniture, alone or with a word for its place or form.  Others, such as ``has-sidebar``, do not.
 NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter"
-    r"|notices?|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)(?![a-z])"
+    r"(?<!\S)(?:(?:site|page|main|top|bottom|post|entry|article|global|primary|secondary)[-_])?(?:(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter"
+    r"|notices?|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)(?:[-_]|(?!\S)))+"
+    r"(?:(?:area|articles|bar|block|box|buttons?|form|icons|items?|links?|lists?|posts|section|slot|stories|unit|\d+)(?:[-_]|(?!\S)))*(?!\S)"
 )
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -49,8 +50,9 @@ def page_lines(html: str) -> list[tuple[str, bool | None]]:
     """The lines of a page, each with whether it is content; None if the markup does not tell."""
     lines: list[tuple[str, bool | None]] = []
     pieces: list[str] = []
-    open_: list[tuple[str, bool | None]] = []
+    open_: list[tuple[str, bool | None, bool]] = []
     kind: bool | None = None
+    shut = False  # whether an article is furniture too, as a teaser or a comment is
 
     def end_line() -> None:
         if line := " ".join(unescape("".join(pieces)).split()):
@@ -68,15 +70,15 @@ def page_lines(html: str) -> list[tuple[str, bool | None]]:
             if closing:
                 at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
                 if at is not None:
-                    kind = open_[at][1]
+                    _, kind, shut = open_[at]
                     del open_[at:]
             elif tag not in VOID and tag not in {"p", "li", "html", "body"}:
-                open_.append((tag, kind))
+                open_.append((tag, kind, shut))
                 named = " ".join("".join(x) for x in LABELS.findall(attributes)).lower() if attributes else ""
                 if tag in FURNITURE or (tag == "header" and not kind) or (named and NAMES.search(named) and tag not in CONTENT):
-                    kind = False
-                elif tag in CONTENT and kind is None:
-                    kind = True
+                    kind, shut = False, shut or tag != "form"  # a form may wrap the whole page
+                elif tag == "main" or (tag == "article" and not shut):
+                    kind, shut = True, False
         elif unread:
             pieces.append(" ")
     end_line()

@@ -9,8 +9,10 @@ import gzip
 import re
 from pathlib import Path
 
+import pytest
+
 from palestra.llm.archives import read_archive, write_archive
-from palestra.llm.main_text import common_lines, extract_text
+from palestra.llm.main_text import common_lines, extract_text, page_lines
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t = "</p>" < 3;</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li>Menu<li>More</ul></nav><article class="post"><header><h1>A&amp;B &copy;</h1></header>
@@ -44,6 +46,17 @@ def test_main_text(spark):
     assert extract_text(pages(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<form id="aspnetForm"><nav>Menu</nav><article>Story</article>Ask</form>', "Story"),
+    ('<div class="layout has-sidebar"><main>Story</main><div class="sidebar">Side</div></div>', "Story"),
+    ('<div class="sidebar"><main>Story</main>Side</div>', "Story"),
+    ('<article>Story<div class="share-price">Up</div><section class="notice-period">Soon</section><div class="big related-posts">More</div><div id="ad-12">Buy</div></article>', "Story Up Soon"),
+    ('<main>Story<aside><article>Teaser</article></aside><div class="site-footer">End</div><ol class="comment-list"><article>I agree</article></ol></main>', "Story"),
+])
+def test_content_inside_wrappers(html, text):
+    assert " ".join(line for line, kind in page_lines(html) if kind) == text
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     a, b = list("abcabba"), list("cbabac")
     assert len(common_lines(a, b)) == 4
