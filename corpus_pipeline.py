@@ -8,8 +8,10 @@ stage before it kept; ``root`` holds the ``labels`` and ``benchmark`` tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from palestra.llm import contamination, mixing, near_copies, quality, sharding
+from palestra.llm.ranks import numbered
 from palestra.workspace import new_folder
 
 
@@ -26,12 +28,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The rows in the mixed order, which the files written from them keep."""
-    return mixing.mix_sources(docs, "source", "doc_id").orderBy("position").drop("position")
+    """The rows with their ``position`` in the mix, in its order."""
+    return mixing.mix_sources(docs, "source", "doc_id").orderBy("position")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return sharding.hilbert_shards(docs, ["lang", "source", "n_chars"], ["doc_id"])
+    """The mixed rows in shards by language, source and length, whose slots follow the mix; ``position`` puts all shards back into its order."""
+    columns = ["lang", "source", "n_chars"]
+    placed = sharding.hilbert_shards(docs.select(*columns, "position"), columns, ["position"]).drop("slot")
+    slots = numbered(placed, ["shard"], ["position"], "slot", piece=F.expr("position div 10000"))
+    return docs.drop("curve", "shard", "slot").join(slots.select("position", "curve", "shard", "slot"), "position")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_into_shards, mix_by_source
 from palestra.llm.contamination import distance_within, leaks, without_leaks
 from palestra.llm.licenses import scan_licenses
 from palestra.llm.mixing import mix_sources
@@ -58,6 +59,17 @@ def test_mix_of_odd_rows_is_whole(spark, texts):
     assert len({r.position for r in rows}) == len(rows)
 
 
+def test_shards_of_the_pipeline_follow_the_mix(spark):
+    docs = documents(spark, [(i, prose(i, 5 + i % 40)) for i in range(600)] + ODD)
+    mixed = mix_by_source(spark, docs, "").localCheckpoint()
+    rows = cut_into_shards(spark, mixed, "").collect()
+    assert Counter((r.doc_id, r.text, r.position) for r in rows) == Counter((r.doc_id, r.text, r.position) for r in mixed.collect())
+    shards = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.position):
+        shards[r.shard].append(r.slot)
+    assert len(shards) == 24 and all(slots == list(range(len(slots))) for slots in shards.values())
+
+
 def test_learned_rules_reject_held_out_junk_and_keep_prose(spark):
     good = [(i, prose(i, 60 + i % 50)) for i in range(400)]
     junk = [(1000 + i, " ".join(w + "#%&" for w in prose(i, 70).split())) for i in range(400)]
