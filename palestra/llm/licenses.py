@@ -6,6 +6,9 @@ template if it holds at least a given share of the template's words.  The words
 the corpus, rarest first.  A block can reach the share only if it holds one of the template's few rarest words
 (prefix filter), has enough template words (length filter) and has enough of them after that first one (positional
 filter), so nearly all blocks are ruled out before any sets are compared, and none wrongly.
+
+Blocks are sentences and lines.  Notices also go on over their ends, so runs of words about as long as the template are compared too,
+around each of its rarest words.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ PHRASES = {
 
 #: Well-known license notices, as (label, text).
 TEMPLATES = (
+    ("all-rights-reserved", "All rights reserved"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced without permission"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License"),
@@ -44,6 +48,8 @@ TEMPLATES = (
 #: ASCII characters other than digits and small letters separate words.
 SEPARATORS = "".join(chr(i) for i in range(128) if not (chr(i).isdigit() or chr(i).islower()))
 SEPARATOR_RUN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The words of shorter templates are common enough to meet in a long block by chance, so they must stand together.
+LEAST_WORDS = 4
 #: Blocks are lines, and sentences within lines.
 BLOCK_END = r"\n+|(?<=[.!?])[ \t]+"
 
@@ -87,10 +93,14 @@ def by_frequency(docs: DataFrame, vocabulary: list[str]) -> list[str]:
 
 
 def template_matches(lowered: Column, tokens: Column, ordered: list[str], templates: tuple[tuple[str, str], ...], share: float) -> Column:
-    """An array of ``(label, share)`` for every block of the text that holds at least ``share`` of a template's words."""
-    known = [(label, sorted(set(_plain_words(text)), key=ordered.index)) for label, text in templates]
-    known = [(label, words, ceil(share * len(words) - 1e-9)) for label, words in known]
-    prefixes = sorted({w for _, words, least in known for w in words[: len(words) - least + 1]})
+    """An array of ``(label, share)`` for every block or run of words that holds at least ``share`` of a template's words.
+
+    A run is longer than the template by that share at most.
+    """
+    known = [(label, sorted(set(_plain_words(text)), key=ordered.index), int(len(_plain_words(text)) / share + 1e-9)) for label, text in templates]
+    runs = [(label, words, ceil(share * len(words) - 1e-9), length) for label, words, length in known]
+    prefixes = sorted({w for _, words, least, _ in runs for w in words[: len(words) - least + 1]})
+    known = [(label, words, least) for label, words, least, _ in runs if len(words) >= LEAST_WORDS]
 
     def matches(block: Column) -> Column:
         tests = []
@@ -102,9 +112,23 @@ def template_matches(lowered: Column, tokens: Column, ordered: list[str], templa
             tests.append(F.when((F.size(block) >= least) & possible & (held >= least), F.struct(F.lit(label).alias("label"), (held / len(words)).alias("share"))))
         return F.filter(F.array(*tests), lambda t: t.isNotNull())
 
+    def best_run(words: list[str], least: int, length: int) -> Column:
+        """The most of ``words`` that a run of ``length`` words holds."""
+        rare = F.filter(F.transform(tokens, lambda w, i: F.when(w.isin(words[: len(words) - least + 1]), i)), lambda i: i.isNotNull())
+        held = lambda start: F.size(F.array_intersect(F.lit(words), F.slice(tokens, start + 1, length)))
+        return F.array_max(F.transform(rare, lambda i: F.array_max(F.transform(F.sequence(F.greatest(i - (length - 1), F.lit(0)), i), held))))
+
+    def run_matches(present: Column) -> Column:
+        tests = []
+        for label, words, least, length in runs:
+            most = F.when(F.size(F.array_intersect(F.lit(words), present)) >= least, best_run(words, least, length))
+            tests.append(let(most, lambda n: F.when(n >= least, F.struct(F.lit(label).alias("label"), (n / len(words)).alias("share")))))
+        return F.filter(F.array(*tests), lambda t: t.isNotNull())
+
     blocks = F.transform(F.split(lowered, BLOCK_END), lambda b: F.array_intersect(F.lit(ordered), license_words(b)))
-    least = min(n for _, _, n in known)
+    least = min((n for _, _, n in known), default=0)
     found = F.flatten(F.transform(F.filter(blocks, lambda b: F.size(b) >= least), matches))
+    found = F.concat(found, let(F.array_intersect(F.lit(ordered), tokens), run_matches))
     return F.when(F.arrays_overlap(F.lit(prefixes), tokens), found).otherwise(F.array().cast("array<struct<label:string,share:double>>"))
 
 
@@ -112,7 +136,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """The licenses that each whole text names, a row per document.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases; ``labels`` adds the templates of which
-    some block holds at least ``share`` of the words, and ``score`` is the largest share found (1 for a phrase, 0 for
+    some block or run of words holds at least ``share`` of the words, and ``score`` is the largest share found (1 for a phrase, 0 for
     nothing).  A null text has no words; extra columns are ignored.
     """
     ordered = by_frequency(docs, sorted({w for _, text in templates for w in _plain_words(text)}))

@@ -110,6 +110,18 @@ def test_license_scan(spark):
     assert (found[4].n_words, found[4].first_word, found[4].labels, found[4].score) == (0, None, "", 0)
 
 
+def test_license_notices_over_several_lines_and_sentences(spark):
+    texts = [
+        (1, "A book. All rights reserved. No part of this book may be copied."),
+        (2, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"),
+        (3, "all roads here have old rights of way that were reserved"),
+        (4, prose(1, 50) + "\nReleased under\nthe MIT\n\nlicence. " + prose(2, 50)),
+        (5, "All rights reserved. No part of this publication may be\nreproduced without permission."),
+    ]
+    found = {r.doc_id: (r.labels, r.score) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == {1: ("all-rights-reserved", 1), 2: ("bsd", 1), 3: ("", 0), 4: ("mit", 0.8), 5: ("all-rights-reserved", 1)}
+
+
 def _edits(item: bytes, text: bytes) -> int:
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
