@@ -45,7 +45,7 @@ def common_words(docs: DataFrame, letters: int = LETTERS, often: int = OFTEN) ->
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch, most=8 << 20):
+            for _, data, offsets in text_slices(batch):
                 data = LOWER[data]
                 inside = LETTER[data]
                 inside[1:] |= data[:-1] == 0xC3  # the second byte of a letter from U+00C0 on
