@@ -107,31 +107,35 @@ class CountTransducer:
         sizes = (paths != 0).sum(axis=1).astype(np.uint8)
         own = (np.arange(paths.shape[1]) >= shared[:, None]) & (paths != 0)
         used, arcs = np.unique(paths[own], return_inverse=True)
-        counts = self.counts[begin:end].astype(np.uint32).view(np.uint8).reshape(-1, 4)
-        return labels[used].tobytes(), (shared * 16 + sizes).tobytes(), arcs.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), counts.T.tobytes()
+        return tuple(map(squeezed, (labels[used], shared * 16 + sizes, arcs.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32), self.counts[begin:end].astype(np.uint32))))
 
 
 PACKED = "piece int, labels binary, sizes binary, arcs binary, counts binary"
 
 
-def unpacked(row: dict, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The paths of a packed row as labels, and their counts."""
-    labels, sizes = np.frombuffer(row["labels"], np.uint64), np.frombuffer(row["sizes"], np.uint8)
-    arcs = np.frombuffer(row["arcs"], np.uint16 if len(labels) <= 1 << 16 else np.uint32)
-    shared, sizes = (sizes >> 4).astype(np.int64), (sizes & 15).astype(np.int64)
-    own = np.maximum(sizes - shared, 0)
-    begin, every, paths = np.cumsum(own) - own - shared, np.arange(len(sizes)), np.zeros((len(sizes), words), np.uint64)
-    for k in range(words):
-        fresh = np.maximum.accumulate(np.where(shared <= k, every, 0))  # the last path that differs here
-        real = sizes[fresh] > k
-        paths[real, k] = labels[arcs[begin[fresh[real]] + k]]
-    return paths, np.ascontiguousarray(np.frombuffer(row["counts"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+def squeezed(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
-def numbered_paths(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``paths`` with each label's place in the sorted labels instead of the label, and these labels; zero stays zero."""
-    labels = np.unique(np.append(paths, np.uint64(0)))
-    return np.searchsorted(labels, paths).astype(np.int32), labels
+def unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
+def unpacked(rows: list[dict], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The paths of all packed rows, their counts, and the labels that the numbers in them stand for."""
+    own_labels = [unsqueezed(row["labels"], np.uint64) for row in rows]
+    labels, every = np.unique(np.concatenate([np.zeros(1, np.uint64), *own_labels])), []
+    for row, own in zip(rows, own_labels):
+        sizes, number = unsqueezed(row["sizes"], np.uint8), np.searchsorted(labels, own).astype(np.int32)
+        arcs = number[unsqueezed(row["arcs"], np.uint16 if len(own) <= 1 << 16 else np.uint32)]
+        shared, sizes = (sizes >> 4).astype(np.int32), (sizes & 15).astype(np.int32)
+        begin, at, paths = np.cumsum(sizes - shared) - sizes, np.arange(len(sizes)), np.zeros((len(sizes), words), np.int32)
+        for k in range(words):
+            fresh = np.maximum.accumulate(np.where(shared <= k, at, 0))  # the last path that differs here
+            real = sizes[fresh] > k
+            paths[real, k] = arcs[begin[fresh[real]] + k]
+        every.append((paths, unsqueezed(row["counts"], np.uint32).astype(np.int64)))
+    return *map(np.concatenate, zip(*every)), labels
 
 
 def counted_words(docs: DataFrame, words: int, share: float) -> DataFrame:
@@ -164,11 +168,12 @@ def frequent_phrases(docs: DataFrame, common: np.ndarray, cuts: np.ndarray, word
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, cuts = np.unpackbits(sent.value[0]).view(bool), sent.value[1]
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, most=4 << 20):
+            for rows, data, offsets in text_slices(batch, most=6 << 20):
                 _, _, labels, _, piece = language_words(rows, LOWER[data], offsets)
-                labels[~common[slot_of(labels)]] = 0
-                paths = sequences(labels, piece, words)
-                paths, labels = numbered_paths(paths[paths[:, 0] != 0])
+                labels, number = np.unique(np.append(np.uint64(0), labels), return_inverse=True)
+                number = np.where(common[slot_of(labels)], np.arange(len(labels)), 0).astype(np.int32)[number[1:]]
+                paths = sequences(number, piece, words)
+                paths = paths[paths[:, 0] != 0]
                 if not len(paths):
                     continue
                 one = CountTransducer(paths * 2, np.ones(len(paths), np.int64))  # odd numbers are left for labels in between
@@ -181,8 +186,7 @@ def frequent_phrases(docs: DataFrame, common: np.ndarray, cuts: np.ndarray, word
                 yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=["piece", "labels", "sizes", "arcs", "counts"])
 
     def united(table: pa.Table) -> pa.Table:
-        paths, counts = map(np.concatenate, zip(*[unpacked(row, words) for row in table.to_pylist()]))
-        paths, labels = numbered_paths(paths)
+        paths, counts, labels = unpacked(table.to_pylist(), words)
         whole, found = CountTransducer(paths, counts), []
         for size in range(2, words + 1):
             phrases, sums, edge = whole.states(size)

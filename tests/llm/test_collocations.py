@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from palestra.llm.collocations import CountTransducer, collocations, numbered_paths, unpacked
+from palestra.llm.collocations import CountTransducer, collocations, unpacked
 from tests.llm.rows import ODD, prose
 
 
@@ -57,18 +57,14 @@ def test_phrases_equal_a_plain_count(spark, rows, most):
 
 def test_automata_of_parts_unite_to_that_of_the_whole():
     pick = np.random.default_rng(3)
-    size = pick.integers(1, 6, 4000)
-    paths = np.where(np.arange(5) < size[:, None], pick.integers(1, 6, (4000, 5)), 0).astype(np.uint64) * np.uint64(1 << 60)
-    whole = CountTransducer(numbered_paths(paths)[0], np.ones(4000, np.int64))
-    back = []
+    paths = np.where(np.arange(5) < pick.integers(1, 6, (4000, 1)), pick.integers(1, 6, (4000, 5)), 0).astype(np.int32)
+    labels = np.arange(6, dtype=np.uint64) << np.uint64(60)
+    whole, packed = CountTransducer(paths, np.ones(4000, np.int64)), []
     for part in np.array_split(paths, 7):
-        numbers, labels = numbered_paths(part)
-        one = CountTransducer(numbers, np.ones(len(part), np.int64))
-        for begin, end in ((0, 100), (100, len(one.paths))):
-            row = dict(zip(("labels", "sizes", "arcs", "counts"), one.packed(begin, end, labels)))
-            back.append(unpacked(row, 5))
-    united = CountTransducer(numbered_paths(np.concatenate([b[0] for b in back]))[0], np.concatenate([b[1] for b in back]))
-    assert (united.paths == whole.paths).all() and (united.counts == whole.counts).all()
-    expected = Counter(tuple(p[:3]) for p in numbered_paths(paths)[0].tolist() if p[2])
+        one = CountTransducer(part, np.ones(len(part), np.int64))
+        packed += [dict(zip(("labels", "sizes", "arcs", "counts"), one.packed(a, b, labels))) for a, b in ((0, 100), (100, len(one.paths)))]
+    back, counts, names = unpacked(packed, 5)
+    united = CountTransducer(back, counts)
+    assert (united.paths == whole.paths).all() and (united.counts == whole.counts).all() and (names == labels).all()
     phrases, sums, _ = united.states(3)
-    assert dict(zip(map(tuple, phrases.tolist()), sums.tolist())) == expected
+    assert dict(zip(map(tuple, phrases.tolist()), sums.tolist())) == Counter(tuple(p[:3]) for p in paths.tolist() if p[2])
