@@ -32,6 +32,9 @@ RANGE, SAMPLES = 24 << 20, 20
 #: Words are counted in so many groups to tell the rare ones; a power of two.
 SLOTS = 1 << 22
 
+#: Words whose sequences one automaton takes in before it is sent.
+TOGETHER = 1_500_000
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 STOP = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
@@ -158,6 +161,21 @@ def counted_words(docs: DataFrame, words: int, share: float) -> DataFrame:
     return docs.mapInArrow(counted, schema).groupBy("lang", "word", "label", "sample").agg(F.sum("n").alias("n"))
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The labels of the words of many texts, about ``TOGETHER`` at a time, and the piece of text that each is in."""
+    some, count, last = [], 0, 0
+    for batch in batches:
+        for rows, data, offsets in text_slices(batch):
+            _, _, labels, _, piece = language_words(rows, LOWER[data], offsets)
+            some.append((labels, piece + last))
+            count, last = count + len(labels), last + len(data) + len(offsets)
+            if count >= TOGETHER:
+                yield tuple(map(np.concatenate, zip(*some)))
+                some, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*some)))
+
+
 def frequent_phrases(docs: DataFrame, common: np.ndarray, cuts: np.ndarray, words: int, least: int) -> DataFrame:
     """``labels`` and ``a`` of the phrases of two to ``words`` words that occur ``least`` times.
 
@@ -167,23 +185,21 @@ def frequent_phrases(docs: DataFrame, common: np.ndarray, cuts: np.ndarray, word
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, cuts = np.unpackbits(sent.value[0]).view(bool), sent.value[1]
-        for batch in batches:
-            for rows, data, offsets in text_slices(batch, most=6 << 20):
-                _, _, labels, _, piece = language_words(rows, LOWER[data], offsets)
-                labels, number = np.unique(np.append(np.uint64(0), labels), return_inverse=True)
-                number = np.where(common[slot_of(labels)], np.arange(len(labels)), 0).astype(np.int32)[number[1:]]
-                paths = sequences(number, piece, words)
-                paths = paths[paths[:, 0] != 0]
-                if not len(paths):
-                    continue
-                one = CountTransducer(paths * 2, np.ones(len(paths), np.int64))  # odd numbers are left for labels in between
-                at = np.searchsorted(labels, cuts)
-                known = labels[np.minimum(at, len(labels) - 1)] == cuts
-                ends = [0, *[one.place(cut) for cut in np.where(known, at * 2, at * 2 - 1).tolist()], len(one.paths)]
-                one.paths >>= 1
-                full = [k for k in range(len(ends) - 1) if ends[k + 1] > ends[k]]
-                columns = zip(*[one.packed(ends[k], ends[k + 1], labels) for k in full])
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=["piece", "labels", "sizes", "arcs", "counts"])
+        for labels, piece in gathered(batches):
+            labels, number = np.unique(np.append(np.uint64(0), labels), return_inverse=True)
+            number = np.where(common[slot_of(labels)], np.arange(len(labels)), 0).astype(np.int32)[number[1:]]
+            paths = sequences(number, piece, words)
+            paths = paths[paths[:, 0] != 0]
+            if not len(paths):
+                continue
+            one = CountTransducer(paths * 2, np.ones(len(paths), np.int64))  # odd numbers are left for labels in between
+            at = np.searchsorted(labels, cuts)
+            known = labels[np.minimum(at, len(labels) - 1)] == cuts
+            ends = [0, *[one.place(cut) for cut in np.where(known, at * 2, at * 2 - 1).tolist()], len(one.paths)]
+            one.paths >>= 1
+            full = [k for k in range(len(ends) - 1) if ends[k + 1] > ends[k]]
+            columns = zip(*[one.packed(ends[k], ends[k + 1], labels) for k in full])
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=["piece", "labels", "sizes", "arcs", "counts"])
 
     def united(table: pa.Table) -> pa.Table:
         paths, counts, labels = unpacked(table.to_pylist(), words)
