@@ -32,6 +32,8 @@ RANGE, SAMPLES = 24 << 20, 20
 #: Words are counted in so many groups to tell the rare ones; a power of two.
 SLOTS = 1 << 22
 
+#: Words that are more than one in so many are known to all tasks; there can't be more of them than this.
+USUAL = 1 << 20
 #: Words whose sequences one automaton takes in before it is sent.
 TOGETHER = 1_500_000
 
@@ -103,17 +105,20 @@ class CountTransducer:
                 break
         return low
 
-    def packed(self, begin: int, end: int, labels: np.ndarray) -> tuple[bytes, ...]:
-        """The paths from ``begin`` to ``end`` without what they share; number ``i`` stands for ``labels[i]``."""
+    def packed(self, begin: int, end: int, labels: np.ndarray, usual: np.ndarray) -> tuple[bytes, ...]:
+        """The paths from ``begin`` to ``end`` without what they share; number ``i`` stands for ``labels[i]``.  Of ``usual`` labels only the places go along."""
         paths, shared = self.paths[begin:end], self.shared[begin:end].copy()
         shared[0] = 0
         sizes = (paths != 0).sum(axis=1).astype(np.uint8)
         own = (np.arange(paths.shape[1]) >= shared[:, None]) & (paths != 0)
         used, arcs = np.unique(paths[own], return_inverse=True)
-        return tuple(map(squeezed, (labels[used], shared * 16 + sizes, arcs.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32), self.counts[begin:end].astype(np.uint32))))
+        at = np.searchsorted(usual, labels[used])
+        short = usual[np.minimum(at, len(usual) - 1)] == labels[used] if len(usual) else np.zeros(len(used), bool)
+        places = np.diff(at[short], prepend=0).astype(np.uint32)
+        return tuple(map(squeezed, (places, labels[used][~short], shared * 16 + sizes, arcs.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32), self.counts[begin:end].astype(np.uint32))))
 
 
-PACKED = "piece int, labels binary, sizes binary, arcs binary, counts binary"
+PACKED = "piece int, usual binary, labels binary, sizes binary, arcs binary, counts binary"
 
 
 def squeezed(values: np.ndarray) -> bytes:
@@ -124,9 +129,9 @@ def unsqueezed(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
 
 
-def unpacked(rows: list[dict], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpacked(rows: list[dict], words: int, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The paths of all packed rows, their counts, and the labels that the numbers in them stand for."""
-    own_labels = [unsqueezed(row["labels"], np.uint64) for row in rows]
+    own_labels = [np.sort(np.append(usual[np.cumsum(unsqueezed(row["usual"], np.uint32))], unsqueezed(row["labels"], np.uint64))) for row in rows]
     labels, every = np.unique(np.concatenate([np.zeros(1, np.uint64), *own_labels])), []
     for row, own in zip(rows, own_labels):
         sizes, number = unsqueezed(row["sizes"], np.uint8), np.searchsorted(labels, own).astype(np.int32)
@@ -176,15 +181,16 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield tuple(map(np.concatenate, zip(*some)))
 
 
-def frequent_phrases(docs: DataFrame, common: np.ndarray, cuts: np.ndarray, words: int, least: int) -> DataFrame:
+def frequent_phrases(docs: DataFrame, common: np.ndarray, usual: np.ndarray, cuts: np.ndarray, words: int, least: int) -> DataFrame:
     """``labels`` and ``a`` of the phrases of two to ``words`` words that occur ``least`` times.
 
-    ``common`` tells for each slot of labels if any word of it can be frequent; ``cuts`` are the sorted sequences at which ranges begin.
+    ``common`` tells for each slot of labels if any word of it can be frequent, ``usual`` are the sorted labels of the most frequent words, and ``cuts`` the sorted sequences at
+    which ranges begin.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((np.packbits(common), cuts))
+    sent = docs.sparkSession.sparkContext.broadcast((np.packbits(common), usual, cuts))
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, cuts = np.unpackbits(sent.value[0]).view(bool), sent.value[1]
+        common, usual, cuts = np.unpackbits(sent.value[0]).view(bool), *sent.value[1:]
         for labels, piece in gathered(batches):
             labels, number = np.unique(np.append(np.uint64(0), labels), return_inverse=True)
             number = np.where(common[slot_of(labels)], np.arange(len(labels)), 0).astype(np.int32)[number[1:]]
@@ -198,11 +204,11 @@ def frequent_phrases(docs: DataFrame, common: np.ndarray, cuts: np.ndarray, word
             ends = [0, *[one.place(cut) for cut in np.where(known, at * 2, at * 2 - 1).tolist()], len(one.paths)]
             one.paths >>= 1
             full = [k for k in range(len(ends) - 1) if ends[k + 1] > ends[k]]
-            columns = zip(*[one.packed(ends[k], ends[k + 1], labels) for k in full])
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=["piece", "labels", "sizes", "arcs", "counts"])
+            columns = zip(*[one.packed(ends[k], ends[k + 1], labels, usual) for k in full])
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=["piece", "usual", "labels", "sizes", "arcs", "counts"])
 
     def united(table: pa.Table) -> pa.Table:
-        paths, counts, labels = unpacked(table.to_pylist(), words)
+        paths, counts, labels = unpacked(table.to_pylist(), words, sent.value[1])
         whole, found = CountTransducer(paths, counts), []
         for size in range(2, words + 1):
             phrases, sums, edge = whole.states(size)
@@ -242,7 +248,9 @@ def collocations(docs: DataFrame, words: int = WORDS, least: int = LEAST, most:
     sample = np.array([r[0] for r in counted.where("sample is not null").select("sample").collect()], np.int64).view(np.uint64).reshape(-1, words)
     sample = sample * np.logical_and.accumulate(common[slot_of(sample)] & (sample != 0), axis=1)
     sample = np.unique(sample[sample[:, 0] != 0], axis=0)
-    phrases = frequent_phrases(docs, common, sample[:: max(1, len(sample) // ranges)][1:], words, least).checkpoint()
+    total = every.agg(F.sum("n")).first()[0] or 0
+    usual = np.sort(np.array([r[0] for r in frequent.where(F.col("n") >= total / USUAL).select("label").collect()], np.int64).view(np.uint64))
+    phrases = frequent_phrases(docs, common, usual, sample[:: max(1, len(sample) // ranges)][1:], words, least).checkpoint()
 
     length, part = F.size("labels"), lambda first, count: F.slice("labels", first, count)
     single = F.expr("transform(words, x -> x.word)")

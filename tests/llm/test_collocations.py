@@ -62,8 +62,8 @@ def test_automata_of_parts_unite_to_that_of_the_whole():
     whole, packed = CountTransducer(paths, np.ones(4000, np.int64)), []
     for part in np.array_split(paths, 7):
         one = CountTransducer(part, np.ones(len(part), np.int64))
-        packed += [dict(zip(("labels", "sizes", "arcs", "counts"), one.packed(a, b, labels))) for a, b in ((0, 100), (100, len(one.paths)))]
-    back, counts, names = unpacked(packed, 5)
+        packed += [dict(zip(("usual", "labels", "sizes", "arcs", "counts"), one.packed(a, b, labels, labels[2:4]))) for a, b in ((0, 100), (100, len(one.paths)))]
+    back, counts, names = unpacked(packed, 5, labels[2:4])
     united = CountTransducer(back, counts)
     assert (united.paths == whole.paths).all() and (united.counts == whole.counts).all() and (names == labels).all()
     phrases, sums, _ = united.states(3)
