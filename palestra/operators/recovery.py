@@ -5,15 +5,16 @@ Backups are ordinary Parquet folders:
 
 * ``<root>/full/taken_at=<T>``              the whole table at T (plus ``snapshot_at``), with
   deleted members kept as ``removed`` rows so their never-logged columns survive
-* ``<root>/diff/full_at=<F>/diff_at=<T>``  rows inserted, updated or deleted between F and T
+* ``<root>/diff/full_at=<F>/diff_at=<T>``  rows inserted, updated or deleted between F and T, and
+  those for which only the deciding change is another one
 * ``<root>/log/cut_at=<T>``                 the change-log rows saved by the export at T
 * ``<root>/late``                           rows that reached the log after the export of their cut
 
 A folder that finished writing is never rewritten, so re-running a backup
 job leaves earlier backups untouched.  Restore reads only the snapshot,
 differential and log folders it needs, picking log cuts by folder name.
-Restoring assumes that sequence numbers follow time order, which
-:func:`palestra.operators.changes.change_log_sequence_check` verifies.
+Backups keep the sequence number that decided each row, so a restore equals a replay
+of the log even where its times run backwards.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from palestra.functions.columns import wall_clock
 from palestra.functions.dedup import distinct_changes
-from palestra.operators.changes import LOG_EXPORT_HOURS, REMOVED, apply_latest, latest_changes, log_cut
+from palestra.operators.changes import DECIDED_BY, LOG_EXPORT_HOURS, REMOVED, apply_latest, latest_changes, log_cut
 from palestra.sources.storage import is_complete, list_children, read_texts, write_text
 from palestra.sources.tables import MEMBER_COLUMNS, SCHEMAS
 
@@ -82,6 +83,19 @@ def snapshot_diff(earlier: DataFrame, later: DataFrame, keys: list[str]) -> Data
     return out.select(*keys, "op", *[F.col(f"b.{c}").alias(c) for c in values])
 
 
+def members_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The differential that backups store, between two states that keep removed members.
+
+    To the rows of :func:`snapshot_diff` it adds, with op ``-``, those that look the same but were decided by another change, and every row has the
+    sequence number that ``decided_by`` tells in the later state.
+    """
+    shown = [s.where(~F.col(REMOVED)).select(*MEMBER_COLUMNS) for s in (earlier, later)]
+    before, after = [s.select("member_id", DECIDED_BY).where(F.col(DECIDED_BY).isNotNull()) for s in (earlier, later)]
+    decided = after.join(before, ["member_id", DECIDED_BY], "left_anti")
+    rows = snapshot_diff(*shown, ["member_id"]).join(decided, "member_id", "full")
+    return rows.withColumn("op", F.coalesce("op", F.lit("-")))
+
+
 def write_diff(diff: DataFrame, root: str, full_at, diff_at) -> str:
     """Store a differential in its own folder per (full_at, diff_at)."""
     path = (f"{root.rstrip('/')}/diff/full_at={stamp(as_datetime(full_at))}"
@@ -91,6 +105,8 @@ def write_diff(diff: DataFrame, root: str, full_at, diff_at) -> str:
 
 
 FINISHED = "_finished"
+#: Changes of one cut that a task writes; a larger cut is written by several.
+CUT_ROWS = 5_000_000
 
 
 def finished_cuts(spark: SparkSession, root: str) -> dict[str, int]:
@@ -128,17 +144,20 @@ def write_log_batches(changes: DataFrame, root: str, after=None, through=None) -
     sizes = {r["cut_at"]: r["count"] for r in rows.groupBy("cut_at").count().collect()}  # 16 cuts a day
 
     def of(cuts: set[str]) -> DataFrame:
-        listed = spark.createDataFrame([(c,) for c in sorted(cuts)], "cut_at string")
-        return rows.join(F.broadcast(listed), "cut_at").select(*rows.columns)
+        """The rows of ``cuts``, spread over as many tasks as the session shuffles to; a cut of usual size is written by one of them."""
+        listed = spark.createDataFrame([(c, -(-sizes[c] // CUT_ROWS)) for c in sorted(cuts)], "cut_at string, _parts long")
+        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(-(-sizes[c] // CUT_ROWS) for c in cuts))
+        spread = rows.join(F.broadcast(listed), "cut_at").repartition(tasks, "cut_at", F.pmod("seq", "_parts"))
+        return spread.select(*rows.columns).sortWithinPartitions("cut_at", "seq")
 
     fresh, stale = sizes.keys() - done.keys() - on_disk, (sizes.keys() & on_disk) - done.keys()
     late = {c for c in sizes.keys() & done.keys() if sizes[c] > done[c]}
     if fresh:
         # The manifest hides unfinished cuts, so tasks may move their files into place themselves.
-        (of(fresh).hint("rebalance", "cut_at").write.mode("append").partitionBy("cut_at")
+        (of(fresh).write.mode("append").partitionBy("cut_at")
          .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log_root))
     if stale:
-        (of(stale).hint("rebalance", "cut_at").write.mode("overwrite")
+        (of(stale).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("cut_at").parquet(log_root))
     if late:
         saved = _saved(spark, root, late)
@@ -195,21 +214,21 @@ def apply_diff(state: DataFrame, diff: DataFrame) -> DataFrame:
     member on each side).
     """
     j = state.alias("s").join(diff.alias("d"), "member_id", "full")
-    upsert = F.col("d.op").isin("I", "U")
+    upsert = F.coalesce(F.col("d.op").isin("I", "U"), F.lit(False))
     cols = [F.col("member_id")] + [F.when(upsert, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
                                    for c in MEMBER_COLUMNS[1:]]
-    removed = F.when(upsert, F.lit(False)).when(F.col("d.op") == "D", F.lit(True)).otherwise(F.col(f"s.{REMOVED}"))
-    return j.select(*cols, removed.alias(REMOVED))
+    # A member without a row in the snapshot who isn't inserted either was only ever deleted.
+    removed = F.when(upsert, F.lit(False)).when(F.col("d.op") == "D", F.lit(True)).otherwise(F.coalesce(F.col(f"s.{REMOVED}"), F.lit(True)))
+    return j.select(*cols, removed.alias(REMOVED), F.coalesce(f"d.{DECIDED_BY}", f"s.{DECIDED_BY}").alias(DECIDED_BY))
 
 
 def restore_as_of(spark: SparkSession, root: str, at) -> DataFrame:
-    """Rebuild the members table at ``at``: latest full snapshot, its latest differential, then the log."""
+    """Rebuild the members table at ``at``: latest full snapshot, its latest differential, then the log changes with higher sequence numbers."""
     full_at = latest_full_before(spark, root, at)
     if full_at is None:
         raise ValueError(f"no full snapshot at or before {at}")
     snap = spark.read.parquet(f"{root.rstrip('/')}/full/taken_at={stamp(full_at)}")
-    removed = F.coalesce(F.col(REMOVED), F.lit(False)) if REMOVED in snap.columns else F.lit(False)
-    state = snap.select(*MEMBER_COLUMNS, removed.alias(REMOVED))
+    state = snap.select(*MEMBER_COLUMNS, REMOVED, DECIDED_BY)
     diff_at = latest_diff_before(spark, root, full_at, at)
     base_time = full_at
     if diff_at is not None:

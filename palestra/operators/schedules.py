@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palestra.functions.columns import hhmm_minutes, minutes_to_hhmm
+from palestra.operators.tables import of_class
 
 SCHEDULE_COLUMNS = ["schedule_id", "catalog_id", "trainer_id", "space_id", "weekday", "start_time",
                     "duration_min", "capacity", "valid_from", "valid_to"]
@@ -14,11 +15,9 @@ SCHEDULE_COLUMNS = ["schedule_id", "catalog_id", "trainer_id", "space_id", "week
 def schedules_for_class(schedules: DataFrame, catalog_id: int) -> DataFrame:
     """The weekly schedules of one class type.
 
-    An equality filter that reaches the Parquet scan; tables written by
-    :func:`palestra.operators.tables.write_table` are sorted by catalog_id,
-    so row-group statistics skip everything else.
+    In the stored layout, read with the column that its folders are named by, only the folder of that class is opened.
     """
-    return schedules.where(F.col("catalog_id") == F.lit(catalog_id)).select(*SCHEDULE_COLUMNS)
+    return of_class(schedules, catalog_id).where(F.col("catalog_id") == F.lit(catalog_id)).select(*SCHEDULE_COLUMNS)
 
 
 def weekly_timetable(schedules: DataFrame, class_catalog: DataFrame, trainers: DataFrame, spaces: DataFrame,

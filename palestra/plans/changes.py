@@ -63,11 +63,9 @@ def daily_differential(spark: SparkSession, root: str, full_at: str = "2024-01-1
                        diff_at: str = "2024-01-17 00:00:00") -> DataFrame:
     """Take the differential from the full snapshot at ``full_at`` to ``diff_at`` and store it."""
     t = Tables(spark, root)
-    earlier = ch.members_as_of(t.members, t.change_log, full_at)
-    later = ch.members_as_of(t.members, t.change_log, diff_at)
-    diff = rec.snapshot_diff(earlier, later, ["member_id"])
-    path = rec.write_diff(diff, new_folder(spark, "backups"), full_at, diff_at)
-    return spark.read.parquet(path).select("member_id", "op", *MEMBER_COLUMNS[1:])
+    earlier, later = [ch.members_as_of(t.members, t.change_log, at, keep_removed=True) for at in (full_at, diff_at)]
+    path = rec.write_diff(rec.members_diff(earlier, later), new_folder(spark, "backups"), full_at, diff_at)
+    return spark.read.parquet(path).where("op <> '-'").select("member_id", "op", *MEMBER_COLUMNS[1:])
 
 
 def _diff_sql(full_at: str, diff_at: str) -> str:
@@ -117,9 +115,8 @@ def restore_members_as_of(spark: SparkSession, root: str, at: str = "2024-01-17
     rec.snapshot_full(ch.members_as_of(t.members, t.change_log, full_at, keep_removed=True), backups, full_at)
     diff_at = rec.last_midnight(at)
     if diff_at > full_at:
-        earlier = ch.members_as_of(t.members, t.change_log, full_at)
-        later = ch.members_as_of(t.members, t.change_log, diff_at)
-        rec.write_diff(rec.snapshot_diff(earlier, later, ["member_id"]), backups, full_at, diff_at)
+        earlier, later = [ch.members_as_of(t.members, t.change_log, taken, keep_removed=True) for taken in (full_at, diff_at)]
+        rec.write_diff(rec.members_diff(earlier, later), backups, full_at, diff_at)
     # the exports since the full snapshot, through the first one at or after ``at`` (the tail of the log)
     rec.write_log_batches(t.change_log, backups, after=full_at, through=rec.next_log_cut(at))
     return rec.restore_as_of(spark, backups, at).select(*MEMBER_COLUMNS)

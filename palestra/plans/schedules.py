@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palestra.operators import schedules as sch
-from palestra.sources.tables import Tables
+from palestra.sources.tables import Tables, read_table
 
 
 def schedules_for_class(spark: SparkSession, root: str, catalog_id: int = 503) -> DataFrame:
-    return sch.schedules_for_class(Tables(spark, root).schedules, catalog_id)
+    return sch.schedules_for_class(read_table(spark, root, "schedules", layout=True), catalog_id)
 
 
 CLASS_SCHEDULES_SQL = """

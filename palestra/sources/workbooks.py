@@ -16,6 +16,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -34,10 +35,13 @@ _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 #: The header of a cash-register sheet, columns A to F.
 CASH_COLUMNS = ["receipt_no", "member_code", "paid_on", "amount", "method", "note"]
 
+#: What the standard library raises for files that are cut off, no archive, encrypted, or lack a part of a workbook.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, AttributeError, TypeError, RuntimeError)
+
 #: The serial number of 9999-12-31, the last day a workbook can hold.
 LAST_DAY = 2_958_465
 
-DECODED_SCHEMA = ("path string, row_num int, " + ", ".join(f"{c} string, {c}_is_number boolean" for c in CASH_COLUMNS))
+DECODED_SCHEMA = ("path string, row_num int, unreadable string, " + ", ".join(f"{c} string, {c}_is_number boolean" for c in CASH_COLUMNS))
 
 
 def _column_index(letters: str) -> int:
@@ -102,17 +106,25 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
-            for number, texts, numeric in decode_sheet(bytes(content), width):
+            try:
+                rows = list(decode_sheet(bytes(content or b""), width))
+            except DAMAGE as error:
+                out.append({"path": path, "unreadable": f"{type(error).__name__}: {error}"[:500]})
+                continue
+            for number, texts, numeric in rows:
                 rec = {"path": path, "row_num": number}
                 for c, t, n in zip(CASH_COLUMNS, texts, numeric):
                     rec[c], rec[f"{c}_is_number"] = t, n
                 out.append(rec)
-        cols = ["path", "row_num"] + [x for c in CASH_COLUMNS for x in (c, f"{c}_is_number")]
-        yield pd.DataFrame(out, columns=cols)
+        cols = ["path", "row_num", "unreadable"] + [x for c in CASH_COLUMNS for x in (c, f"{c}_is_number")]
+        yield pd.DataFrame(out, columns=cols, dtype=object)
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Raw cells of every workbook's first sheet: one row per worksheet row with a cell (header included)."""
+    """Raw cells of every workbook's first sheet: one row per worksheet row with a cell (header included).
+
+    A file that cannot be read gives one row without cells, which says in ``unreadable`` what is wrong with it.
+    """
     files = workbooks.select("path", "content").repartition("path")
     return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
@@ -129,9 +141,11 @@ def load_cash_workbooks(workbooks: DataFrame) -> DataFrame:
     Text is trimmed (empty becomes NULL); ``paid_on`` is an Excel serial day
     (days since 1899-12-30) or ``d/M/yyyy`` / ``yyyy-MM-dd`` text; ``amount``
     must be a number and is rounded half up to cents; ``method`` is
-    lower-cased.
+    lower-cased.  A file that is damaged or no workbook gives one row
+    without a row number, rejected as ``unreadable_file``; its ``note`` says
+    what is wrong.
     """
-    raw = decode_workbooks(workbooks).where(F.col("row_num") > 1)
+    raw = decode_workbooks(workbooks).where((F.col("row_num") > 1) | F.col("unreadable").isNotNull())
 
     def txt(c: str):
         v = trim_space(c)
@@ -143,9 +157,10 @@ def load_cash_workbooks(workbooks: DataFrame) -> DataFrame:
                      ).otherwise(parse_flexible_date(txt("paid_on")))
     amount = F.when(F.col("amount_is_number"), F.round(F.col("amount").try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"))
     reason = first_reason(
+        ("unreadable_file", F.col("unreadable").isNotNull()),
         ("missing_key", txt("receipt_no").isNull() | txt("member_code").isNull()),
         ("bad_date", paid_on.isNull()),
         ("bad_amount", amount.isNull()))
     return raw.select("path", "row_num", txt("receipt_no").alias("receipt_no"), txt("member_code").alias("member_code"),
                       paid_on.alias("paid_on"), amount.alias("amount"), F.lower(txt("method")).alias("method"),
-                      txt("note").alias("note"), reason.alias("reject_reason"))
+                      F.coalesce("unreadable", txt("note")).alias("note"), reason.alias("reject_reason"))

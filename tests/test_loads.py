@@ -202,3 +202,21 @@ def test_a_folder_of_files_gives_the_same_lines(spark, odd, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {(n.replace(".csv", " ñ+1.csv"), i): x for n, text in want.items() for i, x in enumerate(text, 1)}
+
+
+def test_unreadable_workbooks_are_quarantined(spark, sf001):
+    """The damaged files are made up: cut off, no archive, an archive without a workbook, and an empty and a missing content."""
+    good = spark.read.parquet(f"{sf001}/workbooks.parquet").first()
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("readme.txt", "not a workbook")
+    content = bytes(good.content)
+    middle = bytearray(content)
+    middle[len(content) // 4 : len(content) // 2] = b"x" * (len(content) // 2 - len(content) // 4)
+    files = {"cut.xlsx": content[: len(content) // 2], "text.xlsx": b"receipt_no,member_code", "other.xlsx": buffer.getvalue(), "middle.xlsx": bytes(middle), "empty.xlsx": b"", "null.xlsx": None, "good.xlsx": content}
+    loaded = workbooks.load_cash_workbooks(spark.createDataFrame(list(files.items()), "path string, content binary")).collect()
+    bad = {r.path: r for r in loaded if r.reject_reason == "unreadable_file"}
+    assert set(bad) == set(files) - {"good.xlsx"}
+    assert all(r.row_num is None and r.note for r in bad.values())
+    alone = workbooks.load_cash_workbooks(spark.createDataFrame([("good.xlsx", content)], "path string, content binary"))
+    assert len(loaded) - len(bad) == alone.count() > 0

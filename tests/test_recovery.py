@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from palestra.operators import changes as ch
 from palestra.operators import recovery as rec
 from palestra.plans import changes
-from palestra.sources.tables import MEMBER_COLUMNS, Tables
+from palestra.sources.tables import MEMBER_COLUMNS, SCHEMAS, Tables
 from tests.oracle import assert_same
 
 # Sunday midnight (a full backup), a Monday midnight (a differential), just before and at the
@@ -76,12 +76,33 @@ def test_unfinished_cut_is_replaced_whole(spark, odd, tmp_path):
 
 
 def _log(spark, *rows):
-    """Made-up member changes: (seq, ts)."""
-    full = [(q, 1, "U", f"name {q}", None, "monthly", "active", None, t) for q, t in rows]
+    """Made-up member changes: (seq, ts) and, for others than updates of member 1, member_id and op."""
+    full = [(r[0], *(r[2:] or (1, "U")), f"name {r[0]}", None, "monthly", "active", None, r[1]) for r in rows]
     df = spark.createDataFrame(full, "seq long, member_id long, op string, full_name string, email string, plan string, status string, balance decimal(18,2), t string")
     return df.select("seq", F.col("t").cast("timestamp_ntz").alias("ts"), "member_id", "op", "full_name", "email", "plan", "status", "balance")
 
 
+@pytest.mark.parametrize("at", ["2024-01-16 12:00:00", "2024-01-17 00:00:00", "2024-01-17 12:00:00", "2024-01-18 09:00:00"])
+def test_restore_equals_replay_when_log_times_run_backwards(spark, tmp_path, at):
+    """The members and changes are made up: higher sequence numbers have earlier times around each backup."""
+    members = spark.createDataFrame([(i, f"M{i}", f"old {i}", "555") for i in (1, 2, 3)], "member_id long, member_code string, full_name string, phone string")
+    members = members.select(*[c if c in members.columns else F.lit(None).cast(SCHEMAS["members"][c].dataType).alias(c) for c in MEMBER_COLUMNS])
+    log = _log(
+        spark, (2, "2024-01-17 10:00:00"), (3, "2024-01-16 10:00:00"), (5, "2024-01-13 10:00:00", 2, "D"), (4, "2024-01-16 11:00:00", 2, "I"), (7, "2024-01-13 09:00:00", 9, "D"),
+        (6, "2024-01-17 08:00:00", 9, "I"), (8, "2024-01-16 09:00:00", 3, "D"), (1, "2024-01-17 09:00:00", 3, "U"), (10, "2024-01-16 08:00:00", 8, "D"), (9, "2024-01-17 07:30:00", 8, "I"))
+    for name, table in (("members", members), ("change_log", log)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    direct = ch.members_as_of(members, log, at).select(*MEMBER_COLUMNS)
+    assert_same(changes.restore_members_as_of(spark, str(tmp_path), at), direct.toPandas(), ["member_id"])
+
+
+def test_many_tasks_write_the_cuts(spark, odd, tmp_path):
+    rec.write_log_batches(Tables(spark, odd).change_log, str(tmp_path))
+    files = [(f.parent.name, f.name.split("-")[1]) for f in tmp_path.glob("log/cut_at=*/part-*.parquet")]
+    assert len({cut for cut, _ in files}) == len(files)
+    assert len({task for _, task in files}) > 1
+
+
 def test_two_exports_within_an_hour_and_a_late_change_lose_nothing(spark, tmp_path):
     root, all_of_it = str(tmp_path), ("2024-03-04 00:00:00", "2024-03-05 00:00:00")
     first = [(1, "2024-03-04 09:10:00"), (2, "2024-03-04 10:20:00")]

@@ -41,6 +41,11 @@ def test_lookups_open_only_matching_folders(spark, stored):
         assert "PartitionFilters: [isnotnull(month" in plan, table
 
 
+def test_a_lookup_by_class_opens_one_folder(spark, odd, stored):
+    plan = schedules.schedules_for_class(spark, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(class_type" in plan
+
+
 def test_a_second_store_replaces_the_first(spark, odd, stored):
     before = latest_version(spark, f"{stored}/people/members")
     rows = storage.store_gym_tables(spark, odd, stored)
