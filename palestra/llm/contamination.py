@@ -134,14 +134,16 @@ def _search(docs: DataFrame, items: DataFrame, errors: float) -> DataFrame:
                     least = min(distance_within(texts[item], data[a:b].tobytes()) for a, b in joined)
                     if least <= pieces.budgets[item]:
                         out.append((docs_["doc_id"][text].as_py(), ids[item], least))
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], names=["doc_id", "item_id", "distance"])
+                kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names=["doc_id", "item_id", "distance"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, distance long")
+    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, distance long")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, errors: float = ERRORS) -> DataFrame:
-    """The documents that hold none of the items; rows without an id stay."""
-    return docs.join(leaks(docs, items, errors).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold none of the items.  Each row is judged by its text, so missing and repeated ids don't matter."""
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("doc_id"), "text")
+    return rows.join(leaks(rows, items, errors).select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -4,35 +4,46 @@ Each source's documents form blocks, and block ``j`` of a source with weight ``w
 ``floor((j - 1) / w)`` on and must be out by slot ``ceil(j / w)``.  Filling each slot with the open block whose deadline
 comes first keeps every source within one block of its share at every point of the mix.
 
-Weights are whole numbers of slots in a cycle, so one cycle is planned and then repeats until a source runs out.
-That source leaves, and the others share its slots in proportion.  The plan's size depends on the number of sources
-alone; placing the documents is a join.
+Weights are whole numbers of slots in a cycle.  After a cycle every source has exactly its share, so one cycle is planned and
+repeats without any drift, however long the table is.  A source that has run out is passed over, and the others keep their proportions.
+The plan's size depends on the weights and the number of sources alone; placing the documents is a join.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from heapq import heappop, heappush
+from math import lcm
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ranks import numbered
 
-#: Slots in a cycle: weights are rounded to this fraction.
-CYCLE = 1000
-#: The planner keeps a row per source, so a table with more sources needs a coarser source column.
-MOST_SOURCES = 1000
+#: Slots of the longest cycle, unless there are more sources.  Weights that need a longer one are rounded to so many parts.
+CYCLE = 1 << 16
 
 
-def slots_per_cycle(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Whole slots for each source that sum to ``cycle``: shares rounded by largest remainder, with one slot at least."""
-    whole = sum(weights.values())
-    shares = {s: cycle * w / whole for s, w in weights.items()}
+def slots_per_cycle(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
+    """How many slots of a cycle each source gets: exactly in proportion to the weights if ``cycle`` slots are enough for that.
+
+    Otherwise shares are rounded by largest remainder to parts of ``cycle``, or of four times the number of sources if that is more, with one part at least.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = lcm(*[w.denominator for w in exact.values()])
+    if sum(exact.values()) * scale <= cycle:
+        return {s: int(w * scale) for s, w in exact.items()}
+    cycle = max(cycle, 4 * len(weights))
+    whole = sum(exact.values())
+    shares = {s: float(cycle * w / whole) for s, w in exact.items()}
     slots = {s: max(1, int(x)) for s, x in shares.items()}
-    while (over := sum(slots.values()) - cycle) != 0:
-        step = 1 if over < 0 else -1
-        s = max((s for s in slots if slots[s] + step), key=lambda s: (step * (shares[s] - slots[s]), s))
-        slots[s] += step
+    over = sum(slots.values()) - cycle
+    by_rest = sorted((s for s in slots if over < 0 or slots[s] > 1), key=lambda s: (slots[s] - shares[s], s), reverse=over > 0)
+    while over:
+        for s in by_rest[: abs(over)]:
+            slots[s] += 1 if over < 0 else -1
+        over = sum(slots.values()) - cycle
+        by_rest = [s for s in by_rest if slots[s] > 1]
     return slots
 
 
@@ -51,62 +62,32 @@ def one_cycle(slots: dict[str, int]) -> list[str]:
     return order
 
 
-def plan(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE) -> tuple[list[tuple], list[tuple]]:
-    """Where all blocks go: stretches ``(source, phase, first, until, per_cycle)`` and turns ``(source, phase, turn, place, step)``.
-
-    In a phase the order of a cycle repeats.  Of a source's blocks in its stretch, the first of every ``per_cycle`` go to
-    ``place``, ``place + step``, ... of turn 0, the second to those of turn 1, and so on.
-    """
-    left, sent, place, phase = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, 0
-    stretches, turns = [], []
-    while left:
-        slots = slots_per_cycle({s: weights[s] for s in left}, max(cycle, len(left)))
-        order = one_cycle(slots)
-        # Whole cycles while all sources last, then one in which a source that has run out is passed over.
-        for times in (min(left[s] // slots[s] for s in left), 1):
-            seen, here = dict.fromkeys(left, 0), []
-            for s in order:
-                if times and seen[s] < left[s]:
-                    here.append((s, seen[s]))
-                    seen[s] += 1
-            turns += [(s, phase, j, place + i, len(here)) for i, (s, j) in enumerate(here)]
-            stretches += [(s, phase, sent[s], sent[s] + n * times, n) for s, n in seen.items() if n]
-            place, phase = place + len(here) * times, phase + 1
-            for s, n in seen.items():
-                left[s] -= n * times
-                sent[s] += n * times
-        left = {s: n for s, n in left.items() if n}
-    return stretches, turns
-
-
 def mix_sources(df: DataFrame, source: str, key: str, weights: dict[str, float] | None = None, block: int = 4, cycle: int = CYCLE) -> DataFrame:
     """Add ``position``: every row's place in a mix of the sources by ``weights``.
 
-    Sorted by ``position``, each source keeps within one block of its share for as long as all sources last.
-    ``weights`` defaults to the square root of each source's size, which lifts small sources; a source without a weight
+    Sorted by ``position``, which has no gaps, each source keeps within one block of its share for as long as all sources last.
+    ``weights``, all above zero, defaults to the square root of each source's size, which lifts small sources; a source without a weight
     gets the smallest one given, and rows with a null source form a source of their own.  No row is dropped or repeated.
-    Within a source rows follow a hash of ``key``, ``block`` rows to a block; only a source's last block may be shorter, which
-    leaves a gap in the positions.  A column ``position`` in ``df`` is replaced.
+    Within a source rows follow a hash of ``key``, ``block`` rows to a block.  A column ``position`` in ``df`` is replaced.
     """
     spark, name = df.sparkSession, F.col(source).cast("string")
-    rows = df.drop("position").withColumn("_source", F.when(name.isNull(), F.lit("null")).otherwise(F.concat(F.lit("="), name)))
-    sizes = {r["_source"]: r["count"] for r in rows.groupBy("_source").count().limit(MOST_SOURCES + 1).collect()}
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; mix by a coarser column")
+    name = F.when(name.isNull(), F.lit("null")).otherwise(F.concat(F.lit("="), name))
+    rows = df.select(F.struct(*[c for c in df.columns if c != "position"]).alias("row"), name.alias("source"), F.col(key).alias("key"))
+    sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
     least = min(weights.values()) if weights else 0
-    shares = {s: weights.get(s[1:], least) if weights else n**0.5 for s, n in sizes.items()}
-    stretches, turns = plan({s: -(-n // block) for s, n in sizes.items()}, shares, cycle)
-    stretches = spark.createDataFrame(stretches, "_source string, _phase int, _first long, _until long, _per long")
-    turns = spark.createDataFrame(turns, "_source string, _phase int, _turn long, _place long, _step long")
-
-    phases = stretches.groupBy("_source").agg(F.sort_array(F.collect_list(F.struct("_first", "_until", "_per", "_phase"))).alias("_phases"))
-    ranked = numbered(rows, ["_source"], [key], "_rank").withColumn("_block", F.expr(f"_rank div {block}"))
-    own = F.filter("_phases", lambda p: (p["_first"] <= F.col("_block")) & (F.col("_block") < p["_until"]))[0]
-    ranked = ranked.join(F.broadcast(phases), "_source").withColumn("_own", own)
-    ranked = ranked.withColumn("_phase", F.col("_own._phase")).withColumn("_turn", F.expr("(_block - _own._first) % _own._per"))
-    placed = ranked.join(turns, ["_source", "_phase", "_turn"])
-    place = F.expr(f"(_place + _step * ((_block - _own._first) div _own._per)) * {block} + _rank % {block}")
-    return placed.withColumn("position", place).select(*[c for c in df.columns if c != "position"], "position")
+    slots = slots_per_cycle({s: weights.get(s[1:], least) if weights else n**0.5 for s, n in sizes.items()}, cycle) if sizes else {}
+    turns, seen = [], dict.fromkeys(slots, 0)
+    for place, s in enumerate(one_cycle(slots)):
+        turns.append((s, seen[s], place, slots[s]))
+        seen[s] += 1
+    turns = spark.createDataFrame(turns, "source string, turn long, place long, per_cycle long")
+
+    per_cycle = F.broadcast(turns.where("turn = 0").select("source", "per_cycle"))
+    ranked = numbered(rows, ["source"], ["key"], "rank").join(per_cycle, "source")
+    ranked = ranked.withColumns({"turn": F.expr(f"rank div {block} % per_cycle"), "cycle": F.expr(f"rank div {block} div per_cycle")})
+    slot = F.expr(f"(cycle * {max(1, sum(slots.values()))} + place) * {block} + rank % {block}")
+    placed = ranked.join(turns.drop("per_cycle"), ["source", "turn"]).select("row", slot.alias("slot"), F.lit(0).alias("all"))
+    return numbered(placed, ["all"], ["slot"], "position", piece=F.expr("slot div 10000")).select("row.*", "position")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -88,15 +88,17 @@ def hilbert_shards(df: DataFrame, columns: list[str], order: list[str], shards:
     of the grid keep an order given by ``order``.  Columns of these three names in ``df`` are replaced.  Nulls
     are allowed everywhere, repeated rows each get a slot of their own, and an empty table stays empty.
     """
-    placed = df.drop("curve", "shard", "slot").withColumn("curve", curve_position(df, columns, bits))
+    own = [c for c in df.columns if c not in ("curve", "shard", "slot")]
+    by = [F.col(c).alias(f"order{i}") for i, c in enumerate(order)]
+    placed = df.select(F.struct(*own).alias("row"), curve_position(df, columns, bits).alias("curve"), *by)
     upto = Window.orderBy("curve")
     cells = placed.groupBy("curve").agg(F.count(F.lit(1)).alias("_rows"))  # a row for each cell of the grid at most
     cells = cells.select("curve", (F.sum("_rows").over(upto) - F.col("_rows")).alias("_first"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
-    ranked = numbered(placed, ["curve"], order, "_place").join(F.broadcast(cells), "curve")
+    ranked = numbered(placed, ["curve"], [f"order{i}" for i in range(len(order))], "_place").join(F.broadcast(cells), "curve")
     ranked = ranked.withColumn("_place", F.col("_place") + F.col("_first"))
     ranked = ranked.withColumn("shard", F.expr(f"int(_place * {shards} div _all)"))
     first = F.expr(f"(shard * _all + {shards - 1}) div {shards}")
-    return ranked.withColumn("slot", F.col("_place") - first).drop("_place", "_first", "_all")
+    return ranked.select("row.*", "curve", "shard", (F.col("_place") - first).alias("slot"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

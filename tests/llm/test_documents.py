@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import cut_into_shards, mix_by_source
 from palestra.llm.contamination import distance_within, leaks, without_leaks
 from palestra.llm.licenses import scan_licenses
-from palestra.llm.mixing import mix_sources
+from palestra.llm.mixing import mix_sources, one_cycle, slots_per_cycle
 from palestra.llm.quality import quality_verdicts, text_statistics, without_poor_texts
 from palestra.llm.sharding import hilbert_index, hilbert_shards
 from tests.llm.rows import ODD, documents, prose
@@ -42,14 +42,44 @@ def test_shards_cover_small_ranges_of_each_column(spark):
 
 def test_mix_keeps_each_source_within_one_block_of_its_share(spark):
     docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 6000, "a").when(F.col("id") < 8500, "b").alias("source"))
-    rows = mix_sources(docs, "source", "doc_id", {"a": 5, "b": 3}, block=4, cycle=1000).orderBy("position").collect()
-    assert sorted(r.doc_id for r in rows) == list(range(9000))
+    rows = mix_sources(docs, "source", "doc_id", {"a": 5, "b": 3}, block=4).orderBy("position").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(9000)) and [r.position for r in rows] == list(range(9000))
     shares, seen, sizes = {"a": 5 / 11, "b": 3 / 11, None: 3 / 11}, Counter(), {"a": 6000, "b": 2500, None: 500}
     for i, r in enumerate(rows, 1):
         seen[r.source] += 1
         if any(seen[s] == n for s, n in sizes.items()):
             break
-        assert all(abs(seen[s] - i * share) < 2 * 4 for s, share in shares.items())
+        assert all(abs(seen[s] - i * share) < 4 for s, share in shares.items())
+
+
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 3}, {"a": 0.1, "b": 0.7, "c": 0.2, "d": 3**0.5}, {"big": 100_000, "small": 7, "tiny": 1}, {str(i): 1 + i % 7 for i in range(5000)}])
+def test_shares_never_drift(weights):
+    """After each cycle all sources have their exact number of slots, and within it none is a block away from its share."""
+    slots = slots_per_cycle(weights)
+    cycle, whole = sum(slots.values()), sum(weights.values())
+    assert all(abs(slots[s] / cycle - w / whole) < 1 / (1 << 16) for s, w in weights.items())
+    order = one_cycle(slots)
+    assert Counter(order) == slots
+    seen = dict.fromkeys(slots, 0)
+    for i, s in enumerate(order):
+        assert i * slots[s] < (seen[s] + 1) * cycle  # not behind just before it gets the slot
+        seen[s] += 1
+        assert (seen[s] - 1) * cycle < (i + 1) * slots[s]  # not ahead just after
+
+
+def test_stages_leave_other_columns_alone(spark):
+    names = ["_id", "_doc", "_source", "_rank", "_block", "_place", "_piece", "_start", "_all", "row", "key", "rank", "place", "order0", "all"]
+    docs = documents(spark, [(i, prose(i, 60)) for i in range(40)]).withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    items = spark.createDataFrame([(1, prose(900, 20))], "item_id long, text string")
+    for out in (mix_sources(docs, "source", "doc_id"), hilbert_shards(docs, ["lang", "n_chars"], ["doc_id"]).withColumn("shard", F.lit("s")), without_leaks(docs, items)):
+        assert out.select(*docs.columns).exceptAll(docs).count() == 0 and out.count() == 40
+
+
+def test_leaking_rows_go_whatever_their_ids(spark):
+    item, clean = prose(900, 20), prose(901, 50)
+    docs = documents(spark, [(None, f"{clean} {item}"), (1, f"{item} {clean}"), (1, clean), (None, clean), (2, None)])
+    kept = without_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, clean), (None, clean), (2, None)], key=str)
 
 
 @pytest.mark.parametrize("texts", [ODD, [(1, None)], []])
@@ -61,7 +91,7 @@ def test_mix_of_odd_rows_is_whole(spark, texts):
 
 def test_shards_of_the_pipeline_follow_the_mix(spark):
     docs = documents(spark, [(i, prose(i, 5 + i % 40)) for i in range(600)] + ODD)
-    mixed = mix_by_source(spark, docs, "").localCheckpoint()
+    mixed = mix_by_source(spark, docs, "").cache()
     rows = cut_into_shards(spark, mixed, "").collect()
     assert Counter((r.doc_id, r.text, r.position) for r in rows) == Counter((r.doc_id, r.text, r.position) for r in mixed.collect())
     shards = defaultdict(list)
