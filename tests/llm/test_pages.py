@@ -8,6 +8,7 @@ from hashlib import sha1
 import gzip
 import re
 from pathlib import Path
+from time import perf_counter
 
 import pytest
 
@@ -51,12 +52,30 @@ def test_main_text(spark):
     ('<div class="layout has-sidebar"><main>Story</main><div class="sidebar">Side</div></div>', "Story"),
     ('<div class="sidebar"><main>Story</main>Side</div>', "Story"),
     ('<article>Story<div class="share-price">Up</div><section class="notice-period">Soon</section><div class="big related-posts">More</div><div id="ad-12">Buy</div></article>', "Story Up Soon"),
+    ('<article><p class="ad">Buy<p>Story <span class="advert">Buy <span>now</span></span>goes on</p><ul><li class="comment">I agree<li>Point</ul><div class="cookie-consent">Yes</div></article>', "Story goes on Point"),
+    ('<main><p>One<span class="ad">Buy</p><p>Two</p><ul class="user-comments"><li>Me<ul><li>too</ul></ul><p id="notice">Closed</p>Three</main>', "One Two Three"),
     ('<main>Story<aside><article>Teaser</article></aside><div class="site-footer">End</div><ol class="comment-list"><article>I agree</article></ol></main>', "Story"),
 ])
 def test_content_inside_wrappers(html, text):
     assert " ".join(line for line, kind in page_lines(html) if kind) == text
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    same = plain("Welcome", "Only story", "Contact us")
+    rows = [(1, "http://a.example/x/1", same), (2, "http://a.example/x/1", same), (3, "http://a.example/x/2", same), (4, "http://b.example/1", same), (5, "http://b.example/2", plain("Welcome", "Other", "Contact us")), (6, None, same), (7, None, plain("Welcome", "Lone"))]
+    found = {r.page_id: r.text for r in extract_text(pages(spark, rows)).collect()}
+    whole = "Welcome Only story Contact us"
+    assert found == {1: whole, 2: whole, 3: whole, 4: "Only story", 5: "Other", 6: whole, 7: "Welcome Lone"}
+
+
+@pytest.mark.parametrize("part", ["<a ", "</ ", "<script ", "<a '", "<div>", "</section><div>", "<li><div>", "<span class=ad>", "<p><b>"])
+def test_time_grows_with_the_length_of_a_page(part):
+    """The pages are made up of one damaged part, very often repeated."""
+    start = perf_counter()
+    page_lines(part * 60_000)
+    assert perf_counter() - start < 5
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     a, b = list("abcabba"), list("cbabac")
     assert len(common_lines(a, b)) == 4
