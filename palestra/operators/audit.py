@@ -9,10 +9,10 @@ values as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palestra.functions.columns import clean_lower, day_of, whole_seconds_between
+from palestra.functions.columns import clean_lower, day_of, pct, whole_seconds_between
 from palestra.functions.dedup import distinct_events
 from palestra.functions.ordered import neighbor, running
 
@@ -160,3 +160,29 @@ def burst_counts(failed: DataFrame, minutes: int, threshold: int) -> DataFrame:
     return (g.where(F.col("failures") >= threshold)
             .select("login", "window_start", F.timestamp_add("MINUTE", F.lit(minutes), F.col("window_start"))
                     .alias("window_end"), "failures", "hosts"))
+
+
+def statement_pattern(statement: Column) -> Column:
+    """A statement without its values: texts, numbers and lists of them are ``?``, white space is single and letters are lower case."""
+    for found, put in (
+        (r"'[^']*+(?:''[^']*+)*+'", "?"),
+        (r"(?<![\p{L}_0-9])[0-9]+(?![\p{L}_0-9])", "?"),
+        (r"(?<=\?)\s*,\s*\?", ""),  # the further values of a list
+        (r"\s+", " "),
+    ):
+        statement = F.regexp_replace(statement, found, put)
+    return F.lower(F.trim(statement))
+
+
+def statement_patterns(events: DataFrame) -> DataFrame:
+    """Statement patterns by how often they ran, failed runs included, to decide which lookups deserve an index.
+
+    Events without a statement are left out.  Ranks are dense: they are given to the different numbers of executions, of which there are few.
+    """
+    e = distinct_events(events.select("event_id", "statement", "principal_id")).where(F.trim(F.regexp_replace("statement", r"\s+", " ")) != "")
+    patterns = e.groupBy(statement_pattern(F.col("statement")).alias("pattern")).agg(
+        F.count(F.lit(1)).alias("executions"), F.count_distinct("principal_id").alias("accounts"))
+    numbers = patterns.groupBy("executions").agg(F.count(F.lit(1)).alias("patterns"))
+    everything = F.sum(F.col("executions") * F.col("patterns")).over(Window.partitionBy())
+    ranks = numbers.select("executions", F.dense_rank().over(Window.orderBy(F.desc("executions"))).cast("bigint").alias("rank"), pct(F.col("executions"), everything).alias("share_pct"))
+    return patterns.join(ranks, "executions").select("pattern", "executions", "accounts", "share_pct", "rank")

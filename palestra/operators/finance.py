@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from palestra.functions.calendar import fill_months
 from palestra.functions.columns import clean_lower, day_of, month_of, pct, wall_clock, whole_seconds_between
-from palestra.functions.dedup import distinct_payments
-from palestra.functions.ordered import count_below, neighbor
+from palestra.functions.dedup import distinct_changes, distinct_payments
+from palestra.functions.ordered import count_below, neighbor, running
 from palestra.operators.tables import in_months
 from palestra.workspace import checkpoint_root
 
@@ -299,3 +299,21 @@ def payment_amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> Dat
     g = p.groupBy("concept").agg(F.count(F.lit(1)).alias("payments"), q.alias("_q"))
     return g.select("concept", "payments", *[_money(F.col("_q")[i]).alias(n)
                                              for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def revenue_by_plan_held(payments: DataFrame, members: DataFrame, changes: DataFrame) -> DataFrame:
+    """Monthly revenue by the plan that each payer held when paying, so that later changes of plan don't move past revenue.
+
+    The plan is that of the member's change with the highest sequence number up to the payment, none after a deletion, and without such a change the one in ``members``.
+    """
+    paid = distinct_payments(payments.select("payment_id", "member_id", "paid_at", "amount"))
+    changed = distinct_changes(changes.select("seq", "member_id", "ts", "op", "plan"))
+    decided = F.struct("seq", F.when(F.col("op") != "D", F.col("plan")).alias("plan"))
+    # One line of events for each member: a change takes effect for payments of the same moment.
+    events = changed.select("member_id", F.col("ts").alias("at"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("payment_id"), F.lit(None).cast(MONEY).alias("amount"), decided.alias("decided"))
+    events = events.unionByName(paid.select("member_id", F.col("paid_at").alias("at"), F.lit(1).alias("kind"), "payment_id", "amount"), allowMissingColumns=True)
+    held = running(events, ["member_id"], ["at", "kind", "payment_id"], F.col("decided"), month_of("at"), "held", "max").where("kind = 1")
+    first = members.select("member_id", F.col("plan").alias("first_plan"))
+    plan = F.when(F.col("held").isNull(), F.col("first_plan")).otherwise(F.col("held.plan"))
+    return held.join(first, "member_id", "left").groupBy(month_of("at").alias("month"), plan.alias("plan")).agg(
+        F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("payments"), F.count_distinct("member_id").alias("payers"))

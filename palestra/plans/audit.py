@@ -115,3 +115,7 @@ SELECT login, window_start, window_start + INTERVAL 10 MINUTE AS window_end, cou
        count(DISTINCT client_host) AS hosts
 FROM f GROUP BY login, window_start HAVING count(*) >= 5
 """
+
+
+def statement_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return au.statement_patterns(Tables(spark, root).audit_events)

@@ -222,3 +222,19 @@ WITH {_PAYMENTS},
   b AS (SELECT month, coalesce(received, 0) AS received, coalesce(earned, 0) AS earned FROM cal LEFT JOIN r USING (month) LEFT JOIN e USING (month))
 SELECT *, round(sum(received - earned) OVER (ORDER BY month), 2) AS deferred FROM b
 """
+
+
+def revenue_by_plan_held(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fin.revenue_by_plan_held(t.payments, t.members, t.change_log)
+
+
+REVENUE_BY_PLAN_SQL = f"""
+WITH {_PAYMENTS},
+  c AS (SELECT DISTINCT ON (seq) * FROM change_log),
+  h AS (SELECT p.payment_id, arg_max(struct_pack(op := c.op, plan := c.plan), c.seq) AS r
+        FROM p JOIN c ON c.member_id = p.member_id AND c.ts <= p.paid_at GROUP BY 1)
+SELECT p.month, CASE WHEN h.payment_id IS NULL THEN m.plan WHEN h.r.op <> 'D' THEN h.r.plan END AS plan,
+       sum(p.amount) AS revenue, count(*) AS payments, count(DISTINCT p.member_id) AS payers
+FROM p LEFT JOIN h USING (payment_id) LEFT JOIN members m ON m.member_id = p.member_id GROUP BY ALL
+"""
