@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palestra.workspace import checkpoint_root
+
 _BLK = "_blk"
 
 
@@ -86,7 +88,9 @@ def count_below(df: DataFrame, value: str, weight: str, name: str) -> DataFrame:
     order (one row per partition), and a window per sorted partition adds
     the rest.  No single task ever sees more than one range partition.
     """
-    s = df.orderBy(value).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    # Both uses below must see the same cuts, which a second sort might place elsewhere.
+    s = df.orderBy(value).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     s = s.withColumn("_part", F.shiftright("_mid", 33))
     totals = s.groupBy("_part").agg(F.sum(weight).alias("_tot"))
     totals = totals.select("_part", F.coalesce(
