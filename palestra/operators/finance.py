@@ -215,6 +215,30 @@ def invoice_number_gaps(invoices: DataFrame) -> DataFrame:
                        (F.col("invoice_number") - F.col("_prev.invoice_number") - 1).alias("missing"))
 
 
+#: The tax that prices include.
+TAX_RATE = "0.13"
+
+
+def missing_invoices(payments: DataFrame, invoices: DataFrame, series: str, issued_on) -> DataFrame:
+    """The invoices that payments above 0 still lack, with the columns of ``invoices``; a voided invoice doesn't count as one.
+
+    In order of payment, numbers run on without gaps from the greatest of ``series``, voided ones included, and ids from the greatest of all.
+    The order is counted day by day, so that no task holds all payments.
+    """
+    paid = distinct_payments(payments.select("payment_id", "paid_at", "amount")).where("amount > 0")
+    lacking = paid.join(invoices.where("not voided").select("payment_id"), "payment_id", "left_anti")
+    last = invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0)).alias("id"),
+                        F.coalesce(F.max(F.when(F.col("series") == series, F.col("invoice_number"))), F.lit(0)).alias("number")).first()
+    placed = running(lacking, [], ["paid_at", "payment_id"], F.lit(1), day_of("paid_at"), "place")
+    subtotal = _money(F.round(F.col("amount") / (1 + F.lit(TAX_RATE).cast("decimal(3,2)")), 2))
+    new = {
+        "invoice_id": F.col("place") + last["id"], "series": F.lit(series), "invoice_number": F.col("place") + last["number"],
+        "issued_on": F.lit(issued_on).cast("date"), "subtotal": subtotal, "tax": _money(F.col("amount") - subtotal), "total": F.col("amount"),
+        "payment_id": F.col("payment_id"), "voided": F.lit(False),
+    }
+    return placed.select(*[new.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in invoices.schema])
+
+
 def duplicate_charges(payments: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Pairs of payments with equal member, amount and method at most ``window_seconds`` apart.
 

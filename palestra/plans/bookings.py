@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palestra.operators import bookings as bk
+from palestra.operators import shifts
 from palestra.operators.tables import publish
 from palestra.sources.tables import Tables, read_table
 from palestra.workspace import lasting_folder
@@ -357,3 +358,8 @@ WITH {_CURRENT}, {_ATTENDED},
   rk AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score DESC, catalog_id) AS rank FROM sc WHERE score > 0)
 SELECT member_id, rank, catalog_id, score FROM rk WHERE rank <= 5
 """
+
+
+def attendance_shifts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return shifts.attendance_shifts(t.enrollments, t.schedules)

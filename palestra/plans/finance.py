@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palestra.operators import finance as fin
+from palestra.operators.tables import write_table
 from palestra.sources.tables import Tables, read_table
+from palestra.workspace import new_folder
 
 # Shared SQL fragments: one row per payment with its day and month.
 _PAYMENTS = """
@@ -238,3 +240,27 @@ SELECT p.month, CASE WHEN h.payment_id IS NULL THEN m.plan WHEN h.r.op <> 'D' TH
        sum(p.amount) AS revenue, count(*) AS payments, count(DISTINCT p.member_id) AS payers
 FROM p LEFT JOIN h USING (payment_id) LEFT JOIN members m ON m.member_id = p.member_id GROUP BY ALL
 """
+
+
+def issue_missing_invoices(spark: SparkSession, root: str, series: str = "FA00", issued_on: str = "2025-01-02", out: str | None = None) -> DataFrame:
+    """Add the invoices that payments still lack to a new version of the invoices table below ``out``, and return the new ones.
+
+    With the stored layout, let ``out`` be ``root``: later jobs then read the new version, and the old one stays beside it.
+    """
+    t, out = Tables(spark, root), out or new_folder(spark, "issue_missing_invoices")
+    issued = fin.missing_invoices(t.payments, t.invoices, series, issued_on)
+    before = t.invoices
+    write_table(before.unionByName(issued), out, "invoices")
+    new = read_table(spark, out, "invoices").join(before.select("invoice_id"), "invoice_id", "left_anti")
+    return new.select("invoice_id", "payment_id", "series", "invoice_number", "issued_on", "subtotal", "tax", "total")
+
+
+ISSUED_INVOICES_SQL = f"""
+WITH {_PAYMENTS},
+  l AS (SELECT *, row_number() OVER (ORDER BY paid_at, payment_id) AS place FROM p
+        WHERE amount > 0 AND payment_id NOT IN (SELECT payment_id FROM invoices WHERE NOT voided AND payment_id IS NOT NULL))
+SELECT place + (SELECT coalesce(max(invoice_id), 0) FROM invoices) AS invoice_id, payment_id, 'FA00' AS series,
+       place + (SELECT coalesce(max(invoice_number), 0) FROM invoices WHERE series = 'FA00') AS invoice_number, DATE '2025-01-02' AS issued_on,
+       round(amount / 1.13, 2) AS subtotal, amount - round(amount / 1.13, 2) AS tax, amount AS total
+FROM l
+"""
