@@ -1,18 +1,18 @@
 """License scans: find the notices that say under which license a text may be used.
 
 Two searches run over every whole text.  Fixed phrases are found word by word.  Notices that were reworded, cut
-or wrapped are found by an exact set-similarity join between text blocks and license templates: a block matches a
-template if it holds at least a given share of the template's words.  The words are put in order of their frequency in
-the corpus, rarest first.  A block can reach the share only if it holds one of the template's few rarest words
-(prefix filter), has enough template words (length filter) and has enough of them after that first one (positional
-filter), so nearly all blocks are ruled out before any sets are compared, and none wrongly.
-
-Blocks are sentences and lines.  Notices also go on over their ends, so runs of words about as long as the template are compared too,
-around each of its rarest words.
+or wrapped are found by an exact set-similarity join between text blocks and a table of notices.  A block is any run of words up to about
+the length of the notice, over the ends of lines and sentences; it matches if it holds at least a given share of the notice's words.
+
+Words are put in order of their frequency in the corpus, rarest first.  Each notice is listed under the few words that can be the rarest one
+that a matching block holds (prefix filter), and texts look up only these.  Around such a word there must be enough words of the notice
+(length filter) that aren't rarer than it (positional filter) before any blocks are compared.  So nearly all blocks are ruled out, and none
+wrongly.  The list grows with the notices, not with the texts, and travels to the tasks; no text is shuffled.
 """
 
 from __future__ import annotations
 
+import json
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,30 +28,41 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Well-known license notices, as (label, text).
+#: Well-known license notices, as (label, text).  A text that holds a notice also holds the shorter ones within it, and gets their labels too.
 TEMPLATES = (
     ("all-rights-reserved", "All rights reserved"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced without permission"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License"),
+    ("apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+                   "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial License"),
+    ("cc-by-sa", "licensed under the Creative Commons Attribution-ShareAlike License"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+            "above copyright notice and this permission notice appear in all copies."),
+    ("lgpl", "redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+            "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, version 2.0"),
 )
 
 #: ASCII characters other than digits and small letters separate words.
 SEPARATORS = "".join(chr(i) for i in range(128) if not (chr(i).isdigit() or chr(i).islower()))
 SEPARATOR_RUN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: The words of shorter templates are common enough to meet in a long block by chance, so they must stand together.
-LEAST_WORDS = 4
-#: Blocks are lines, and sentences within lines.
-BLOCK_END = r"\n+|(?<=[.!?])[ \t]+"
+MATCHES = "array<struct<label:string,share:double>>"
 
 
 def small_letters(text: Column) -> Column:
@@ -92,63 +103,58 @@ def by_frequency(docs: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def template_matches(lowered: Column, tokens: Column, ordered: list[str], templates: tuple[tuple[str, str], ...], share: float) -> Column:
-    """An array of ``(label, share)`` for every block or run of words that holds at least ``share`` of a template's words.
+def by_rarest_word(templates: tuple[tuple[str, str], ...], ordered: list[str], share: float) -> dict[str, list[dict]]:
+    """The templates under each word that can be the rarest one in a matching run, with their words from that one on.
 
-    A run is longer than the template by that share at most.
+    ``least`` of a template's ``size`` different words make a match, in a run of at most ``length`` words.
     """
-    known = [(label, sorted(set(_plain_words(text)), key=ordered.index), int(len(_plain_words(text)) / share + 1e-9)) for label, text in templates]
-    runs = [(label, words, ceil(share * len(words) - 1e-9), length) for label, words, length in known]
-    prefixes = sorted({w for _, words, least, _ in runs for w in words[: len(words) - least + 1]})
-    known = [(label, words, least) for label, words, least, _ in runs if len(words) >= LEAST_WORDS]
-
-    def matches(block: Column) -> Column:
-        tests = []
-        for label, words, least in known:
-            # Where the rarest shared word stands among the block's template words, all in the corpus order.
-            first = F.array_position(block, F.array_intersect(F.lit(words[: len(words) - least + 1]), block)[0])
-            possible = F.arrays_overlap(F.lit(words[: len(words) - least + 1]), block) & (F.size(block) - first + 1 >= least)
-            held = F.size(F.array_intersect(F.lit(words), block))
-            tests.append(F.when((F.size(block) >= least) & possible & (held >= least), F.struct(F.lit(label).alias("label"), (held / len(words)).alias("share"))))
-        return F.filter(F.array(*tests), lambda t: t.isNotNull())
-
-    def best_run(words: list[str], least: int, length: int) -> Column:
-        """The most of ``words`` that a run of ``length`` words holds."""
-        rare = F.filter(F.transform(tokens, lambda w, i: F.when(w.isin(words[: len(words) - least + 1]), i)), lambda i: i.isNotNull())
-        held = lambda start: F.size(F.array_intersect(F.lit(words), F.slice(tokens, start + 1, length)))
-        return F.array_max(F.transform(rare, lambda i: F.array_max(F.transform(F.sequence(F.greatest(i - (length - 1), F.lit(0)), i), held))))
-
-    def run_matches(present: Column) -> Column:
-        tests = []
-        for label, words, least, length in runs:
-            most = F.when(F.size(F.array_intersect(F.lit(words), present)) >= least, best_run(words, least, length))
-            tests.append(let(most, lambda n: F.when(n >= least, F.struct(F.lit(label).alias("label"), (n / len(words)).alias("share")))))
-        return F.filter(F.array(*tests), lambda t: t.isNotNull())
-
-    blocks = F.transform(F.split(lowered, BLOCK_END), lambda b: F.array_intersect(F.lit(ordered), license_words(b)))
-    least = min((n for _, _, n in known), default=0)
-    found = F.flatten(F.transform(F.filter(blocks, lambda b: F.size(b) >= least), matches))
-    found = F.concat(found, let(F.array_intersect(F.lit(ordered), tokens), run_matches))
-    return F.when(F.arrays_overlap(F.lit(prefixes), tokens), found).otherwise(F.array().cast("array<struct<label:string,share:double>>"))
+    listed, rank = {}, {word: i for i, word in enumerate(ordered)}
+    for label, text in templates:
+        plain = _plain_words(text)
+        words = sorted(set(plain), key=rank.get)
+        least = ceil(share * len(words) - 1e-9)
+        for i, word in enumerate(words[: len(words) - least + 1]):
+            listed.setdefault(word, []).append({"label": label, "words": words[i:], "least": least, "size": len(words), "length": int(len(plain) / share + 1e-9)})
+    return listed
+
+
+def template_matches(tokens: Column, listed: dict[str, list[dict]]) -> Column:
+    """An array of ``(label, share)``: for each place of a listed word, the templates that a run around it matches, and the largest share."""
+    templates = F.from_json(F.lit(json.dumps(listed)), "map<string,array<struct<label:string,words:array<string>,least:int,size:int,length:int>>>")
+
+    def held(template: Column, start: Column, length: Column) -> Column:
+        return F.size(F.array_intersect(template["words"], F.slice(tokens, start + 1, length)))
+
+    def match(place: Column, template: Column) -> Column:
+        start = F.greatest(place - template["length"] + 1, F.lit(0))
+        most = F.array_max(F.transform(F.sequence(start, place), lambda s: held(template, s, template["length"])))
+        near = held(template, start, 2 * template["length"] - 1) >= template["least"]
+        found = let(F.when(near, most), lambda n: F.when(n >= template["least"], n / template["size"]))
+        return F.struct(template["label"].alias("label"), found.alias("share"))
+
+    places = F.filter(F.transform(tokens, lambda w, i: F.when(w.isin(*listed), i)), lambda i: i.isNotNull())
+    tested = F.transform(places, lambda i: F.transform(F.element_at(templates, F.get(tokens, i)), lambda t: match(i, t)))
+    return F.array_distinct(F.filter(F.flatten(tested), lambda m: m["share"].isNotNull())).cast(MATCHES)
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, share: float = 0.8) -> DataFrame:
     """The licenses that each whole text names, a row per document.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases; ``labels`` adds the templates of which
-    some block or run of words holds at least ``share`` of the words, and ``score`` is the largest share found (1 for a phrase, 0 for
+    some run of words holds at least ``share`` of the words, and ``score`` is the largest share found (1 for a phrase, 0 for
     nothing).  A null text has no words; extra columns are ignored.
     """
     ordered = by_frequency(docs, sorted({w for _, text in templates for w in _plain_words(text)}))
+    listed = by_rarest_word(templates, ordered, share)
 
-    def scanned(lowered: Column, tokens: Column) -> Column:
+    def scanned(tokens: Column) -> Column:
         return F.struct(
             F.size(tokens).cast("bigint").alias("n_words"),
             phrase_places(tokens, PHRASES).alias("phrases"),
-            template_matches(lowered, tokens, ordered, templates, share).alias("blocks"),
+            template_matches(tokens, listed).alias("blocks"),
         )
 
-    found = let(small_letters(F.col("text")), lambda low: let(license_words(low), lambda tokens: scanned(low, tokens)))
+    found = let(license_words(small_letters(F.col("text"))), scanned)
     places, names = F.col("s.phrases.place"), lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return docs.select("doc_id", found.alias("s")).select(
         "doc_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_into_shards, mix_by_source
 from palestra.llm.contamination import distance_within, leaks, without_leaks
-from palestra.llm.licenses import scan_licenses
+from palestra.llm.licenses import TEMPLATES, scan_licenses
 from palestra.llm.mixing import mix_sources, one_cycle, slots_per_cycle
 from palestra.llm.quality import quality_verdicts, text_statistics, without_poor_texts
 from palestra.llm.sharding import hilbert_index, hilbert_shards
@@ -152,6 +154,33 @@ def test_license_notices_over_several_lines_and_sentences(spark):
     assert found == {1: ("all-rights-reserved", 1), 2: ("bsd", 1), 3: ("", 0), 4: ("mit", 0.8), 5: ("all-rights-reserved", 1)}
 
 
+def test_license_matches_equal_a_plain_comparison_of_all_runs(spark):
+    pick = random.Random(5)
+    notices = [words for words in (re.findall(r"[a-z0-9]+", text.lower()) for _, text in TEMPLATES)]
+    texts = [(0, None), (1, ""), (2, TEMPLATES[-2][1].upper())]
+    for i in range(3, 60):  # made-up texts around notices with lost, foreign and misplaced words
+        words = [w for w in pick.choice(notices) if pick.random() > 0.12]
+        for _ in range(pick.randint(0, 6)):
+            words.insert(pick.randint(0, len(words)), pick.choice(["other", "license", "the", "software", "und"]))
+        texts.append((i, prose(i, 20) + "\n" + ". ".join(" ".join(words[k:k + 9]) for k in range(0, len(words), 9)) + " " + prose(i + 100, 5)))
+
+    def plainly(text: str) -> tuple[set, float]:
+        tokens, labels, best = re.findall(r"[a-z0-9]+", (text or "").lower()), set(), 0.0
+        for (label, _), notice in zip(TEMPLATES, notices):
+            length = int(len(notice) / 0.8 + 1e-9)
+            share = max((len(set(notice) & set(tokens[k:k + length])) / len(set(notice)) for k in range(len(tokens))), default=0)
+            if share >= 0.8 - 1e-9:
+                labels.add(label)
+                best = max(best, share)
+        return labels, best
+
+    found = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
+    for i, text in texts:
+        labels, best = plainly(text)
+        assert set(filter(None, found[i].labels.split(","))) == labels | set(filter(None, found[i].base_labels.split(","))), text
+        assert found[i].score == pytest.approx(1.0 if found[i].n_base else best)
+
+
 def _edits(item: bytes, text: bytes) -> int:
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
