@@ -9,14 +9,14 @@ Signatures are joined by bands.  In each band's bucket every text is compared wi
 others, and with one taken at random.  So a bucket with very many copies gives two pairs for each of them, not all pairs.
 
 Buckets whose texts are then still in several classes, such as those of texts with common boilerplate, are split further.  Each text's shingles are put
-in order, rarest first.  Two alike texts share one of their first few, and these seldom belong to the boilerplate.  All texts that share a rare one are compared
-with each other; where a shingle is in very many texts, each is compared with the centre and a random one again.  So the number of pairs grows with the
-number of texts, not with its square.
+in order, rarest first.  Two alike texts share one of their first few, and these seldom belong to the boilerplate.  All texts of different classes that share one
+are compared.  Where few texts have a shingle, a join makes the pairs.  Where many have it, bits that stand for their sets are dealt into cells in which each
+two of them meet.  The bits rule out nearly all pairs that are not alike, never one that is; so no link is lost, and only the other pairs become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 40, 6
 #: Shingles are counted in so many groups to find the rare ones; a power of two.
 SLOTS = 1 << 16
-#: Texts with a common rare shingle that are all compared with each other.
+#: Up to so many texts with a common rare shingle are paired by a join, more of them in cells.
 FEW = 24
+#: Shingles of the texts in half a cell, about.
+HALF = 1 << 20
 #: The shares of unit cells with at most 0, 1, 2, ... darts, one being expected.
 DARTS = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
 
@@ -198,8 +200,8 @@ def _pairs_apart(sets: DataFrame, similarity: float) -> DataFrame:
     """``a`` and ``b``: texts of different classes that can be alike, by the rarest of their ``shingles``.
 
     Of two alike texts, the smaller has one of its first ``n - 2 s n / (1 + s) + 1`` shingles among the first ``n - s n + 1`` of the
-    larger, each with its own ``n``, in any order that all texts keep.  Frequencies by hash are enough for such an order.  The texts of a shingle that more than
-    ``FEW`` have are compared with two of them: the one at the centre, of its largest class, and a random one.
+    larger, each with its own ``n``, in any order that all texts keep.  Frequencies by hash are enough for such an order.  Of the texts of a shingle that more than
+    ``FEW`` have, only pairs that their bits do not rule out are given.
     """
     often = np.zeros(SLOTS, np.int64)
     for slot, count in sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(SLOTS - 1)).count().collect():
@@ -223,17 +225,69 @@ def _pairs_apart(sets: DataFrame, similarity: float) -> DataFrame:
     main = classes.agg(F.max(F.struct("weight", "class"))["class"].alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
     rows = rows.join(main, "shingle").checkpoint()
     entry = F.struct("id", "class", "size", "early")
-    chosen = rows.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("texts"), F.max_by(entry, F.struct(F.col("class") == F.col("main"), "id")).alias("centre"), F.min_by(entry, F.xxhash64("shingle", "id")).alias("other"))
-    rare, common = chosen.where(F.col("texts") <= FEW).select("shingle"), chosen.where(F.col("texts") > FEW)
-    few = rows.join(rare, "shingle")
+    groups = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("whole"), F.bool_or("early").alias("any")).where("any")
+    few = rows.join(groups.where(F.col("texts") <= FEW).select("shingle"), "shingle")
     # Texts of the largest class of a shingle are compared with others only, never with each other.
     every = few.where("class <> main").select("shingle", entry.alias("x")).join(few.select("shingle", entry.alias("y")), "shingle")
-    star = rows.select("shingle", entry.alias("x")).join(common, "shingle").select("shingle", "x", F.explode(F.array("centre", "other")).alias("y"))
     sizes = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9
     early = (F.col("x.early") & (F.col("x.size") <= F.col("y.size"))) | (F.col("y.early") & (F.col("y.size") <= F.col("x.size")))
-    pairs = every.union(star).where((F.col("x.class") != F.col("y.class")) & sizes & early)
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    pairs = every.where((F.col("x.class") != F.col("y.class")) & sizes & early).select("x.id", F.col("y.id").alias("to"))
+    many = rows.join(groups.where(F.col("texts") > FEW).select("shingle", F.greatest(F.lit(2), F.ceil(F.col("whole") / HALF)).cast("int").alias("parts")), "shingle")
+    met = _cells(many).join(_bits(sets), "id").groupBy("shingle", "low", "high").applyInArrow(_meeting(similarity), "id binary, to binary")
+    return pairs.union(met).select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct()
+
+
+def _cells(many: DataFrame) -> DataFrame:
+    """The texts of each shingle dealt into ``parts``, and each part into a cell (``low``, ``high``) with every other."""
+    part = many.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    cells = part.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("part <> with")
+    return cells.select("shingle", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "id", "class", "size", "early")
+
+
+def _bits(sets: DataFrame) -> DataFrame:
+    """``id`` and two to four ``bits`` for each of a text's shingles, each of which flips one.  So two texts differ in at least as many shingles as bits."""
+
+    def flipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = []
+            for found in batch["shingles"]:
+                found = found.values.to_numpy()
+                width = 64 << max(0, (len(found) - 1) // 32).bit_length()
+                bits.append(np.packbits((np.bincount(found.view(np.uint32) % width, minlength=width) & 1).astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(bits, pa.binary())], names=["id", "bits"])
+
+    return sets.select("id", "shingles").mapInArrow(flipped, "id binary, bits binary")
+
+
+def _meeting(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives the pairs of a cell's texts, of different classes, that can be alike by their sizes and bits."""
+
+    def meeting(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("size").combine_chunks()
+        sizes, early = cell["size"].to_numpy(), cell["early"].to_numpy()
+        label = cell["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+        bits = cell["bits"].to_pylist()
+        wide, words = np.array([len(b) // 8 for b in bits]), np.frombuffer(b"".join(bits), np.uint64)
+        begins = np.append(0, np.cumsum(wide))
+        upto = np.searchsorted(sizes, sizes / similarity + 1e-9, "right")
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for width in np.unique(wide):
+            first, last = np.searchsorted(wide, [width, width + 1])
+            folded = []  # the bits of longer texts, as if they had been flipped in this width
+            for w in np.unique(wide[first : upto[last - 1]]):
+                of = np.searchsorted(wide, [w, w + 1])
+                folded.append(np.bitwise_xor.reduce(words[slice(*begins[of])].reshape(-1, w // width, width), axis=1))
+            folded = np.concatenate(folded)
+            for x in first + np.flatnonzero(early[first:last]):
+                near = np.arange(x + 1, upto[x])
+                near = near[label[near] != label[x]]
+                differ = np.bitwise_count(folded[near - first] ^ folded[x - first]).sum(axis=1)
+                near = near[differ <= (sizes[near] + sizes[x]) * (1 - similarity) / (1 + similarity) + 1e-9]
+                a.append(np.full(len(near), x))
+                b.append(near)
+        return pa.table({"id": cell["id"].take(pa.array(np.concatenate(a))), "to": cell["id"].take(pa.array(np.concatenate(b)))})
+
+    return meeting
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

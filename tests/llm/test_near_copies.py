@@ -67,6 +67,21 @@ def test_pairs_grow_with_the_texts(spark):
     assert _pairs_apart(rows, 0.8).count() < 40 * 900
 
 
+@pytest.mark.parametrize("half", [1 << 20, 5000])
+def test_links_among_texts_without_rare_shingles(spark, monkeypatch, half):
+    """Each shingle is in about half of all texts, and each text is alike to one other only; in one cell and in several."""
+    monkeypatch.setattr("palestra.llm.near_copies.HALF", half)
+    pick = np.random.default_rng(2)
+    sets = []
+    for i in range(300):
+        blocks = pick.random(60) < 0.5
+        other = blocks ^ (np.arange(60) == pick.integers(60))
+        sets += [(str(2 * i + j).encode(), [int(5 * b + k) for b in np.flatnonzero(of) for k in range(5)]) for j, of in enumerate((blocks, other))]
+    rows = spark.createDataFrame(sets, "id binary, shingles array<int>").withColumn("class", F.col("id"))
+    found = {tuple(sorted((int(r.a), int(r.b)))) for r in _pairs_apart(rows, 0.8).collect()}
+    assert found >= {(2 * i, 2 * i + 1) for i in range(300)}
+
+
 @pytest.mark.parametrize("by_count", [False, True])
 def test_weights_decide_between_sets_and_counts(spark, by_count):
     """The repeated line is most of both texts, but one shingle of many."""
