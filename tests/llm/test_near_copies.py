@@ -99,6 +99,17 @@ def test_one_row_of_each_class_stays_whole(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(_least(ODD + COPIES, _labels(ODD + COPIES)).values())
 
 
+def test_one_row_stays_of_each_pair_in_a_large_family(spark):
+    """All texts have most words in common and each is alike to one other only, just so; the words are made up for the test."""
+    pick = np.random.default_rng(3)
+    texts = []
+    for i in range(100):
+        own = pick.random(120) < 0.5
+        other = own ^ (pick.permutation(120) < 28)
+        texts += [(2 * i + j, " ".join([f"c{k}" for k in range(200)] + [f"o{k} p{k}" for k in np.flatnonzero(of)])) for j, of in enumerate((own, other))]
+    assert sorted(r.doc_id for r in one_of_each(documents(spark, texts), words=1).collect()) == list(range(0, 200, 2))
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(1)
     prints = pick.integers(1, 1 << 62, 300).astype(np.uint64)
